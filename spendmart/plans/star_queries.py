@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendmart.plans.sql_text import avg_cents
 from spendmart.sources.warehouse import Star, read_star
 
 
@@ -298,3 +299,123 @@ def profile_attribute_spend(spark: SparkSession, star_folder: str) -> DataFrame:
 
 def referral_uplift(spark: SparkSession, star_folder: str) -> DataFrame:
     return referral_difference(read_star(spark, star_folder))
+
+
+# Reference SQL (DuckDB) stating what the star queries return.
+
+AVG_SPEND_BY_SEGMENT_SQL = f"""
+SELECT segment, {avg_cents('total', 'n')} AS avg_spent
+FROM (SELECT s.segment, sum(f.amount_spent) AS total, count(f.amount_spent) AS n
+      FROM fact_customer_spending f JOIN dim_segment s ON f.segment_id = s.segment_id
+      GROUP BY s.segment) g
+"""
+
+TOP_STATES_BY_SPEND_SQL = """
+SELECT state_name, total_spent, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT state_name, CAST(total AS DECIMAL(38,2)) AS total_spent,
+         row_number() OVER (ORDER BY total DESC NULLS FIRST, state_name ASC NULLS LAST) AS rnk
+  FROM (SELECT l.state_name, sum(f.amount_spent) AS total
+        FROM fact_customer_spending f JOIN dim_location l ON f.location_id = l.location_id
+        GROUP BY l.state_name) g) r
+WHERE rnk <= 10
+"""
+
+AVG_TICKET_BY_PAYMENT_SQL = f"""
+SELECT payment_method, {avg_cents('total', 'n')} AS avg_ticket
+FROM (SELECT p.payment_method, sum(f.amount_spent) AS total, count(f.amount_spent) AS n
+      FROM fact_customer_spending f JOIN dim_payment p ON f.payment_id = p.payment_id
+      GROUP BY p.payment_method) g
+"""
+
+SPEND_BY_MONTH_SQL = """
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(sum(f.amount_spent) AS DECIMAL(38,2)) AS total_spent
+FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY d.year, d.month
+"""
+
+SPEND_BY_REFERRAL_SQL = f"""
+SELECT referral, {avg_cents('total', 'n')} AS avg_spent, total_transactions
+FROM (SELECT CAST(c.referral AS INTEGER) AS referral, sum(f.amount_spent) AS total, count(f.amount_spent) AS n,
+             CAST(count(*) AS BIGINT) AS total_transactions
+      FROM fact_customer_spending f JOIN dim_customer_profile c ON f.customer_profile_id = c.customer_profile_id
+      GROUP BY c.referral) g
+"""
+
+SPEND_BY_STATE_MONTH_SQL = """
+SELECT l.state_name, CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month,
+       CAST(sum(f.amount_spent) AS DECIMAL(38,2)) AS total_spent, CAST(count(*) AS BIGINT) AS transactions
+FROM fact_customer_spending f
+JOIN dim_location l ON f.location_id = l.location_id
+JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY l.state_name, d.year, d.month
+"""
+
+SPEND_BY_SEGMENT_PAYMENT_SQL = f"""
+SELECT segment, payment_method, CAST(total AS DECIMAL(38,2)) AS total_spent, {avg_cents('total', 'n')} AS avg_spent,
+       transactions
+FROM (SELECT s.segment, p.payment_method, sum(f.amount_spent) AS total, count(f.amount_spent) AS n,
+             CAST(count(*) AS BIGINT) AS transactions
+      FROM fact_customer_spending f
+      JOIN dim_segment s ON f.segment_id = s.segment_id
+      JOIN dim_payment p ON f.payment_id = p.payment_id
+      GROUP BY s.segment, p.payment_method) g
+"""
+
+SPEND_BY_AGE_GROUP_REFERRAL_SQL = f"""
+SELECT age_group, referral, {avg_cents('total', 'n')} AS avg_spent, transactions
+FROM (SELECT c.age_group, CAST(c.referral AS INTEGER) AS referral, sum(f.amount_spent) AS total,
+             count(f.amount_spent) AS n, CAST(count(*) AS BIGINT) AS transactions
+      FROM fact_customer_spending f JOIN dim_customer_profile c ON f.customer_profile_id = c.customer_profile_id
+      GROUP BY c.age_group, c.referral) g
+"""
+
+SPEND_BY_QUARTER_SQL = """
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.quarter AS INTEGER) AS quarter,
+       CAST(sum(f.amount_spent) AS DECIMAL(38,2)) AS total_spent, CAST(count(*) AS BIGINT) AS transactions
+FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY d.year, d.quarter
+"""
+
+YEARLY_GROWTH_SQL = """
+WITH y AS (
+  SELECT CAST(d.year AS INTEGER) AS year, sum(f.amount_spent) AS total
+  FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
+  WHERE d.year IS NOT NULL GROUP BY d.year)
+SELECT cur.year, CAST(cur.total AS DECIMAL(38,2)) AS total_spent, CAST(prev.total AS DECIMAL(38,2)) AS previous_total,
+       CASE WHEN prev.total IS NOT NULL AND prev.total <> 0
+            THEN CAST(round(CAST(cur.total - prev.total AS DECIMAL(38,2)) * 100 / CAST(prev.total AS DECIMAL(38,10)), 2)
+                      AS DECIMAL(20,2)) END AS growth_pct
+FROM y cur LEFT JOIN y prev ON prev.year = cur.year - 1
+"""
+
+PROFILE_ATTRIBUTE_MEASURES_SQL = f"""
+WITH j AS (
+  SELECT c.gender, c.marital_status, c.employee_status, c.age_group, f.amount_spent
+  FROM fact_customer_spending f JOIN dim_customer_profile c ON f.customer_profile_id = c.customer_profile_id),
+long AS (
+  SELECT 'gender' AS attribute, gender AS value, amount_spent FROM j
+  UNION ALL SELECT 'marital_status', marital_status, amount_spent FROM j
+  UNION ALL SELECT 'employee_status', employee_status, amount_spent FROM j
+  UNION ALL SELECT 'age_group', age_group, amount_spent FROM j)
+SELECT attribute, value, transactions, CAST(total AS DECIMAL(38,2)) AS total_spent, {avg_cents('total', 'n')} AS avg_spent
+FROM (SELECT attribute, value, CAST(count(*) AS BIGINT) AS transactions, sum(amount_spent) AS total,
+             count(amount_spent) AS n
+      FROM long GROUP BY attribute, value) g
+"""
+
+REFERRAL_DIFFERENCE_SQL = """
+WITH j AS (
+  SELECT c.referral, CAST(f.amount_spent AS DOUBLE) AS a
+  FROM fact_customer_spending f JOIN dim_customer_profile c ON f.customer_profile_id = c.customer_profile_id
+  WHERE f.amount_spent IS NOT NULL AND c.referral IN (0, 1)),
+g AS (
+  SELECT count(*) FILTER (WHERE referral = 0) AS n0, count(*) FILTER (WHERE referral = 1) AS n1,
+         avg(a) FILTER (WHERE referral = 0) AS mean0, avg(a) FILTER (WHERE referral = 1) AS mean1,
+         var_samp(a) FILTER (WHERE referral = 0) AS v0, var_samp(a) FILTER (WHERE referral = 1) AS v1
+  FROM j)
+SELECT CAST(n0 AS BIGINT) AS n0, CAST(n1 AS BIGINT) AS n1, mean0, mean1, mean1 - mean0 AS diff,
+       CASE WHEN n0 >= 2 AND n1 >= 2 THEN (mean1 - mean0) - 1.96 * sqrt(v1 / n1 + v0 / n0) END AS ci_low,
+       CASE WHEN n0 >= 2 AND n1 >= 2 THEN (mean1 - mean0) + 1.96 * sqrt(v1 / n1 + v0 / n0) END AS ci_high
+FROM g
+"""
