@@ -15,6 +15,16 @@ from spendmart.functions.text import is_missing, normalize_text, null_if_missing
 from spendmart.model import RAW_SCHEMA
 from spendmart.operators.cleaning import raw_age_median
 from spendmart.plans.silver import silver_build
+from spendmart.plans.sql_text import (
+    TYPED_RAW_SQL,
+    age_band,
+    cents,
+    missing,
+    normalized,
+    over_silver,
+    parsed_ts,
+    title_cased,
+)
 from spendmart.session import new_work_dir
 from spendmart.sources.raw import read_delivered_csv, read_spend_raw, table_path, typed_scan
 
@@ -196,3 +206,79 @@ def table_shape(spark: SparkSession, raw_folder: str) -> DataFrame:
 
     return shape("bronze", bronze).unionByName(shape("silver", silver))
 
+
+
+# Reference SQL (DuckDB) stating what the raw-record jobs return.
+
+TYPED_SCAN_SQL = TYPED_RAW_SQL
+
+PARSED_DATE_TEXTS_SQL = f"""
+SELECT date_text, {parsed_ts('date_text')} AS parsed
+FROM (SELECT DISTINCT Transaction_date AS date_text FROM spend_raw WHERE NOT {missing('Transaction_date')}) t
+"""
+
+MISSING_TO_UNKNOWN_SQL = f"""
+SELECT DISTINCT 'Gender' AS column_name, Gender AS raw_value,
+       CASE WHEN {missing('Gender')} THEN 'unknown' ELSE Gender END AS silver_value FROM spend_raw
+UNION ALL
+SELECT DISTINCT 'Employees_status', Employees_status,
+       CASE WHEN {missing('Employees_status')} THEN 'unknown' ELSE Employees_status END FROM spend_raw
+UNION ALL
+SELECT DISTINCT 'Segment', Segment,
+       CASE WHEN {missing('Segment')} THEN NULL WHEN Segment = 'Missing' THEN 'unknown' ELSE Segment END FROM spend_raw
+UNION ALL
+SELECT DISTINCT 'Referral', Referral,
+       CASE WHEN {missing('Referral')} THEN '0' ELSE CAST(CAST(trunc(CAST(Referral AS DOUBLE)) AS BIGINT) AS VARCHAR) END
+FROM spend_raw
+"""
+
+AGE_MEDIAN_FILL_SQL = f"""
+WITH typed AS ({TYPED_RAW_SQL})
+SELECT median(Age) AS median_age, CAST(count(Age) AS BIGINT) AS ages_present,
+       CAST(count(*) - count(Age) AS BIGINT) AS ages_missing,
+       CAST(round_even(median(Age), 0) AS BIGINT) AS filled_age
+FROM typed
+"""
+
+AGE_BANDS_SQL = over_silver(
+    f"SELECT age, {age_band('age')} AS age_group, CAST(count(*) AS BIGINT) AS rows FROM silver GROUP BY age"
+)
+
+MONEY_CAST_SQL = f"""
+SELECT amount_text, CAST(amount_text AS DOUBLE) AS amount, {cents('CAST(amount_text AS DOUBLE)')} AS amount_cents
+FROM (SELECT DISTINCT Amount_spent AS amount_text FROM spend_raw WHERE NOT {missing('Amount_spent')}) t
+"""
+
+NORMALIZED_TEXT_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS raw_value, "
+    f"{title_cased(normalized(c)) if c == 'State_names' else normalized(c)} AS normalized "
+    f"FROM spend_raw WHERE NOT {missing(c)}"
+    for c in NORMALIZED_TEXT_FIELDS
+)
+
+INVALID_DATES_BY_FILE_SQL = f"""
+SELECT source_file,
+       CAST(count(*) FILTER (WHERE {missing('Transaction_date')}) AS BIGINT) AS missing_dates,
+       CAST(count(*) FILTER (WHERE NOT {missing('Transaction_date')} AND {parsed_ts('Transaction_date')} IS NULL)
+            AS BIGINT) AS unparsable_dates
+FROM spend_raw
+WHERE NOT {missing('Amount_spent')}
+GROUP BY source_file
+HAVING missing_dates > 0 OR unparsable_dates > 0
+"""
+
+BRONZE_ROWS_SQL = "SELECT * FROM spend_raw"
+
+TABLE_SHAPE_SQL = over_silver(
+    """
+SELECT 'bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count, 13 AS column_count,
+       'Transaction_ID,Transaction_date,Gender,Age,Marital_status,State_names,Segment,Employees_status,'
+       || 'Payment_method,Referral,Amount_spent,source_file,landed_at' AS column_names
+FROM spend_raw
+UNION ALL
+SELECT 'silver', CAST(count(*) AS BIGINT), 15,
+       'transaction_id,transaction_date,gender,age,marital_status,state_name,segment,employee_status,'
+       || 'payment_method,referral,amount_spent,year,month,day,quarter'
+FROM silver
+"""
+)

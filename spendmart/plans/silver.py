@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
 from spendmart.operators.cleaning import clean, raw_age_median
+from spendmart.plans.sql_text import SILVER_EXTENDED_ROWS_SQL, SILVER_ROWS_SQL
 from spendmart.session import new_work_dir
 from spendmart.sources.raw import read_spend_raw, typed_scan
 
@@ -75,3 +76,8 @@ def silver_build_extended(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Silver under the extended profile: normalised text, more ``unknown``
     fills and no rows without a valid date."""
     return silver_table(spark, raw_folder, EXTENDED_PROFILE)
+
+
+# Reference SQL (DuckDB) for the silver rows under each profile.
+SILVER_DEFAULT_SQL = SILVER_ROWS_SQL
+SILVER_EXTENDED_SQL = SILVER_EXTENDED_ROWS_SQL
