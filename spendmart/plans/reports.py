@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.bands import age_group, band_positions
+from spendmart.model import AGE_BAND_LABELS
 from spendmart.operators.histogram import equal_width_histogram
 from spendmart.operators.series import (
     fill_months,
@@ -26,6 +27,7 @@ from spendmart.operators.series import (
 )
 from spendmart.plans.gold import fact_rows
 from spendmart.plans.silver import silver_build
+from spendmart.plans.sql_text import age_band, over_silver
 from spendmart.session import new_work_dir
 from spendmart.sources.warehouse import read_star
 
@@ -183,3 +185,94 @@ def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     points = month_index(filled.select("month_start", F.col("total").cast("double").alias("y")))
     return trend_forecast(points, FORECAST_MONTHS)
 
+
+
+# Reference SQL (DuckDB) stating what the reports return.
+
+_BANDS_VALUES = ", ".join(f"('{label}', {i + 1})" for i, label in enumerate(AGE_BAND_LABELS))
+
+AMOUNT_HISTOGRAM_SQL = over_silver(
+    f"""
+, r0 AS (SELECT min(amount_spent) AS lo0, max(amount_spent) AS hi0 FROM silver),
+r AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * ((hi - lo) / {HISTOGRAM_BINS}) AS lower,
+                CASE WHEN i = {HISTOGRAM_BINS - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {HISTOGRAM_BINS}) END AS upper
+         FROM r, range({HISTOGRAM_BINS}) t(i))
+SELECT bin, lower, upper,
+       (SELECT CAST(count(*) AS BIGINT) FROM silver
+        WHERE amount_spent >= lower AND (amount_spent < upper OR (bin = {HISTOGRAM_BINS - 1} AND amount_spent <= upper)))
+       AS count
+FROM bins
+""".replace("\n, r0", ", r0", 1)
+)
+
+MEAN_BY_SEGMENT_SQL = over_silver(
+    "SELECT segment, avg(amount_spent) AS mean_amount FROM silver WHERE segment IS NOT NULL GROUP BY segment"
+)
+
+TOTAL_BY_PAYMENT_SQL = over_silver(
+    "SELECT payment_method, sum(amount_spent) AS total_amount FROM silver "
+    "WHERE payment_method IS NOT NULL GROUP BY payment_method"
+)
+
+_MONTHLY_SQL = """
+, m AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS ms, sum(amount_spent) AS t
+       FROM silver WHERE transaction_date IS NOT NULL GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(CAST((SELECT min(ms) FROM m) AS TIMESTAMP),
+                                             CAST((SELECT max(ms) FROM m) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS ms),
+monthly AS (SELECT spine.ms, last_day(spine.ms) AS month_end, coalesce(m.t, 0.0) AS total_amount
+            FROM spine LEFT JOIN m USING (ms))
+"""
+
+MONTHLY_RESAMPLE_SQL = over_silver(_MONTHLY_SQL + "SELECT month_end, total_amount FROM monthly")
+
+MEAN_BY_AGE_GROUP_SQL = over_silver(
+    f"""
+, bands AS (SELECT * FROM (VALUES {_BANDS_VALUES}) t(age_group, position)),
+means AS (SELECT {age_band('age')} AS age_group, avg(amount_spent) AS mean_amount FROM silver GROUP BY 1)
+SELECT bands.age_group, CAST(bands.position AS INTEGER) AS position, means.mean_amount
+FROM bands LEFT JOIN means USING (age_group)
+"""
+)
+
+TOP_STATES_REPORT_SQL = over_silver(
+    """
+SELECT state_name, total_amount, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT state_name, total_amount, row_number() OVER (ORDER BY total_amount DESC, state_name ASC) AS rnk
+  FROM (SELECT state_name, sum(amount_spent) AS total_amount FROM silver
+        WHERE state_name IS NOT NULL GROUP BY state_name) g) r
+WHERE rnk <= 10
+"""
+)
+
+EXPLORATORY_REPORTS_SQL = over_silver(
+    _MONTHLY_SQL
+    + f"""
+SELECT 'amount_histogram' AS report, CAST({HISTOGRAM_BINS} AS BIGINT) AS rows_written
+UNION ALL SELECT 'mean_by_segment', count(DISTINCT segment) FROM silver
+UNION ALL SELECT 'total_by_payment', count(DISTINCT payment_method) FROM silver
+UNION ALL SELECT 'monthly_resample', count(*) FROM monthly
+UNION ALL SELECT 'mean_by_age_group', {len(AGE_BAND_LABELS)}
+UNION ALL SELECT 'top_states_report', least(10, count(DISTINCT state_name)) FROM silver
+"""
+)
+
+MONTHLY_MOVING_AVERAGE_SQL = over_silver(
+    _MONTHLY_SQL
+    + """
+SELECT month_end, total_amount,
+       avg(total_amount) OVER (ORDER BY month_end ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3
+FROM monthly
+"""
+)
+
+MONTHLY_TREND_SQL = over_silver(
+    _MONTHLY_SQL
+    + """
+, pts AS (SELECT date_diff('month', (SELECT min(ms) FROM monthly), ms) AS x, total_amount AS y FROM monthly)
+SELECT CAST(count(*) AS BIGINT) AS months, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(y) > 0 THEN regr_r2(y, x) END AS r_squared
+FROM pts
+""".replace("\n, pts", ", pts", 1)
+)

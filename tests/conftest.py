@@ -51,7 +51,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.9g}"))
+        return ("f", v)
     if isinstance(v, Decimal):
         return ("d", v.normalize() if v == v.to_integral_value() else v)
     if isinstance(v, int):
@@ -63,9 +63,13 @@ def _norm(v):
     return ("s", v)
 
 
+def _sort_key(row):
+    return repr(tuple((k, float(f"{v:.6g}")) if k == "f" and v == v else (k, v) for k, v in row))
+
+
 def normalize_rows(rows):
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, con, sql, float_tol=1e-6):
