@@ -167,3 +167,54 @@ UNION ALL
 SELECT * FROM ({FACT_ROWS_SQL}) fr
 WHERE fr.transaction_id NOT IN (SELECT transaction_id FROM fact_customer_spending)
 """
+
+
+def ordered_load_sql(unit: str) -> str:
+    """Fact rows after loading the raw rows unit by unit into the stored star
+    (``unit`` is an expression over spend_raw, e.g. the delivering file or the
+    landing day), in arrival order. Each unit is cleaned alone (its own
+    median age); the earliest unit holding a transaction id wins."""
+    typed = TYPED_RAW_SQL.replace(" FROM spend_raw", f", {unit} AS unit, landed_at FROM spend_raw")
+    return f"""
+WITH typed AS ({typed}),
+units AS (SELECT unit, min(landed_at) AS first_landed FROM typed GROUP BY unit),
+med AS (SELECT unit, median(Age) AS m FROM typed GROUP BY unit),
+cleaned AS (
+  SELECT DISTINCT
+    t.unit,
+    Transaction_ID AS transaction_id,
+    {parsed_ts('Transaction_date')} AS transaction_date,
+    coalesce(Gender, 'unknown') AS gender,
+    coalesce(Age, med.m) AS age,
+    Marital_status AS marital_status,
+    State_names AS state_name,
+    CASE WHEN Segment = 'Missing' THEN 'unknown' ELSE Segment END AS segment,
+    coalesce(Employees_status, 'unknown') AS employee_status,
+    Payment_method AS payment_method,
+    coalesce(Referral, 0) AS referral,
+    Amount_spent AS amount_spent
+  FROM typed t JOIN med USING (unit)
+  WHERE Amount_spent IS NOT NULL
+),
+silver AS (
+  SELECT unit, transaction_id, transaction_date, gender, CAST(round_even(age, 0) AS BIGINT) AS age, marital_status,
+         state_name, segment, employee_status, payment_method, CAST(trunc(referral) AS BIGINT) AS referral, amount_spent
+  FROM cleaned
+),
+fr AS (
+  SELECT DISTINCT unit, transaction_id, transaction_date AS full_date, gender, CAST(age AS INTEGER) AS age,
+         {age_band('age')} AS age_group, marital_status, employee_status, CAST(referral AS INTEGER) AS referral,
+         state_name, payment_method, segment, {cents('amount_spent')} AS amount_spent
+  FROM silver
+),
+ranked AS (
+  SELECT fr.*, dense_rank() OVER (PARTITION BY transaction_id ORDER BY units.first_landed, fr.unit) AS arrival
+  FROM fr JOIN units USING (unit)
+)
+SELECT * FROM ({WIDE_VIEW_SQL}) stored
+UNION ALL
+SELECT transaction_id, full_date, gender, age, age_group, marital_status, employee_status, referral, state_name,
+       payment_method, segment, amount_spent
+FROM ranked
+WHERE arrival = 1 AND transaction_id NOT IN (SELECT transaction_id FROM fact_customer_spending)
+"""
