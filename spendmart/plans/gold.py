@@ -43,6 +43,7 @@ from spendmart.model import (
     Dimension,
 )
 from spendmart.operators.dimensions import lookup_ids, new_members_with_ids
+from spendmart.session import run_concurrently
 from spendmart.sources.warehouse import Star, Warehouse
 
 log = logging.getLogger("spendmart.gold")
@@ -141,11 +142,22 @@ class GoldLoad:
         return GOLD_SCHEMAS[name]
 
     def stage(self) -> None:
-        rows = fact_rows(self.silver)
-        for dim in DIMENSIONS:
-            stored = self.warehouse.table(dim.table)
-            fresh = new_members_with_ids(members(rows, dim), stored, dim)
-            fresh.write.mode("overwrite").parquet(f"{self.stage_root}/{dim.table}")
+        # Fact rows (silver deduplicated to the twelve fact columns) are
+        # written once; members and lookups read them from there.
+        rows_path = f"{self.stage_root}/_fact_rows"
+        fact_rows(self.silver).write.mode("overwrite").parquet(rows_path)
+        rows = self.spark.read.parquet(rows_path)
+
+        def stage_members(dim: Dimension):
+            def task():
+                stored = self.warehouse.table(dim.table)
+                fresh = new_members_with_ids(members(rows, dim), stored, dim)
+                fresh.write.mode("overwrite").parquet(f"{self.stage_root}/{dim.table}")
+
+            return task
+
+        # The five dimensions are independent: their jobs run side by side.
+        run_concurrently([stage_members(dim) for dim in DIMENSIONS])
         resolved = rows
         for dim in DIMENSIONS:
             known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table))
@@ -156,32 +168,47 @@ class GoldLoad:
         self.staged = True
 
     def violations(self) -> list[str]:
-        """Constraint violations of the staged rows (empty when the load is valid)."""
-        problems = []
+        """Constraint violations of the staged rows (empty when the load is valid).
+
+        Three independent checks run side by side: a summary of the staged
+        fact rows, transaction ids staged twice, and text widths of the new
+        members (all dimensions in one job)."""
         facts = self.staged_table(FACT_TABLE)
         ids = [d.fact_column for d in DIMENSIONS]
-        summary = facts.agg(
-            F.count_if(F.col("transaction_id").isNull()).alias("null_id"),
-            F.count_if(F.col("amount_spent").isNull()).alias("amount_range"),
-            F.count_if(F.greatest(*[F.col(c).isNull() for c in ids])).alias("unresolved"),
-        ).first()
-        if summary["null_id"]:
-            problems.append(f"{summary['null_id']} fact rows without transaction_id")
-        if summary["amount_range"]:
-            problems.append(f"{summary['amount_range']} amounts of {AMOUNT_LIMIT} or more in absolute value")
-        if summary["unresolved"]:
-            problems.append(f"{summary['unresolved']} fact rows with an unresolved reference")
-        conflicts = (
-            facts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        )
-        sample = [r["transaction_id"] for r in conflicts.limit(5).collect()]
-        if sample:
-            problems.append(f"transaction ids with two different fact rows, e.g. {sample}")
-        for table, column, width in TEXT_WIDTHS:
-            too_long = self.staged_table(table).where(F.length(column) > width).count()
-            if too_long:
-                problems.append(f"{too_long} {table}.{column} values longer than {width}")
-        return problems
+
+        def summary():
+            row = facts.agg(
+                F.count_if(F.col("transaction_id").isNull()).alias("null_id"),
+                F.count_if(F.col("amount_spent").isNull()).alias("amount_range"),
+                F.count_if(F.greatest(*[F.col(c).isNull() for c in ids])).alias("unresolved"),
+            ).first()
+            out = []
+            if row["null_id"]:
+                out.append(f"{row['null_id']} fact rows without transaction_id")
+            if row["amount_range"]:
+                out.append(f"{row['amount_range']} amounts of {AMOUNT_LIMIT} or more in absolute value")
+            if row["unresolved"]:
+                out.append(f"{row['unresolved']} fact rows with an unresolved reference")
+            return out
+
+        def conflicts():
+            repeated = facts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            sample = [r["transaction_id"] for r in repeated.limit(5).collect()]
+            return [f"transaction ids with two different fact rows, e.g. {sample}"] if sample else []
+
+        def widths():
+            checks = None
+            for table, column, width in TEXT_WIDTHS:
+                part = self.staged_table(table).agg(F.count_if(F.length(column) > width).alias("n")).select(
+                    F.lit(f"{table}.{column}").alias("column"), F.lit(width).alias("width"), "n"
+                )
+                checks = part if checks is None else checks.unionByName(part)
+            return [
+                f"{r['n']} {r['column']} values longer than {r['width']}"
+                for r in checks.where(F.col("n") > 0).collect()
+            ]
+
+        return [p for found in run_concurrently([summary, conflicts, widths]) for p in found]
 
     def validate(self) -> None:
         if not self.staged:
@@ -191,29 +218,34 @@ class GoldLoad:
             raise LoadRejected("gold load rejected: " + "; ".join(problems))
 
     def append_dimensions(self, tables=None) -> None:
-        for dim in DIMENSIONS:
-            if tables is None or dim.table in tables:
-                self.warehouse.append(dim.table, self.staged_table(dim.table))
+        chosen = [d.table for d in DIMENSIONS if tables is None or d.table in tables]
+        run_concurrently(
+            [lambda t=t: self.warehouse.append(t, self.staged_table(t)) for t in chosen]
+        )
 
     def append_fact(self) -> None:
         self.warehouse.append(FACT_TABLE, self.staged_table(FACT_TABLE))
 
     def rows_added(self) -> dict[str, int]:
-        return {name: self.staged_table(name).count() for name in GOLD_TABLES}
-
-    def run(self) -> dict[str, int]:
-        """Stage, validate, append members then facts; returns rows added per table."""
+        """Rows this load adds (or added) per table, counted in one job."""
+        counts = None
+        for name in GOLD_TABLES:
+            part = self.staged_table(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+        return {r["t"]: r["n"] for r in counts.collect()}
+
+    def run(self) -> "GoldLoad":
+        """Stage, validate, append members then facts."""
         self.validate()
-        added = self.rows_added()
         self.append_dimensions()
         self.append_fact()
-        log.info("gold load added %s", added)
-        return added
+        log.info("gold load appended staged rows from %s", self.stage_root)
+        return self
 
 
 def load(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
-    """Insert-only load of ``silver`` into ``warehouse``; see :class:`GoldLoad`."""
-    return GoldLoad(warehouse, silver).run()
+    """Insert-only load of ``silver`` into ``warehouse``; returns rows added per table."""
+    return GoldLoad(warehouse, silver).run().rows_added()
 
 
 def constraint_report(star: Star) -> DataFrame:

@@ -134,7 +134,7 @@ def gold_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def gold_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load twice with the same silver; the second run adds nothing."""
     wh = _load_into(spark, folder, folder)
-    second = GoldLoad(wh, silver_build(spark, folder)).run()
+    second = GoldLoad(wh, silver_build(spark, folder)).run().rows_added()
     after = wh.row_counts()
     rows = [(name, int(second[name]), int(after[name])) for name in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_after bigint")

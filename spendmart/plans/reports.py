@@ -28,7 +28,7 @@ from spendmart.operators.series import (
 from spendmart.plans.gold import fact_rows
 from spendmart.plans.silver import silver_build
 from spendmart.plans.sql_text import age_band, over_silver
-from spendmart.session import new_work_dir
+from spendmart.session import new_work_dir, run_concurrently
 from spendmart.sources.warehouse import read_star
 
 log = logging.getLogger("spendmart.reports")
@@ -110,10 +110,11 @@ def write_reports(silver: DataFrame, folder: str) -> DataFrame:
     spark = silver.sparkSession
     kept = silver.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        written = []
-        for name, build in REPORTS.items():
-            table = write_report(build(kept), f"{folder}/{name}")
-            written.append((name, table.count()))
+
+        def report_task(name, build):
+            return lambda: (name, write_report(build(kept), f"{folder}/{name}").count())
+
+        written = run_concurrently([report_task(n, b) for n, b in REPORTS.items()])
     finally:
         kept.unpersist()
     log.info("reports written to %s: %s", folder, written)

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.model import DIMENSIONS, FACT_TABLE, GOLD_SCHEMAS, GOLD_TABLES
+from spendmart.session import run_concurrently
 from spendmart.sources.raw import table_path
 
 
@@ -64,9 +65,13 @@ class Warehouse:
     @classmethod
     def create(cls, spark: SparkSession, root: str, base: str | None = None) -> "Warehouse":
         wh = cls(spark, root, base)
-        for name in GOLD_TABLES:
-            empty = spark.createDataFrame([], GOLD_SCHEMAS[name])
-            empty.write.mode("append").parquet(wh.location(name))
+
+        def declare(name):
+            return lambda: spark.createDataFrame([], GOLD_SCHEMAS[name]).write.mode("append").parquet(
+                wh.location(name)
+            )
+
+        run_concurrently([declare(name) for name in GOLD_TABLES])
         return wh
 
     def location(self, name: str) -> str:
