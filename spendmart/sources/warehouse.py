@@ -91,5 +91,24 @@ class Warehouse:
         columns = [f.name for f in GOLD_SCHEMAS[name].fields]
         rows.select(*columns).write.mode("append").parquet(self.location(name))
 
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the six tables to Spark SQL as temporary views (snapshot and
+        appended rows together), e.g. ``SELECT ... FROM fact_customer_spending``."""
+        for name in GOLD_TABLES:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+
+    def create_catalog_tables(self, database: str = "default") -> None:
+        """Declare the six tables in the session catalog over their folders
+        (``CREATE TABLE IF NOT EXISTS ... USING parquet LOCATION``). Only for a
+        warehouse without a snapshot, whose folders hold every row."""
+        if self.base is not None:
+            raise ValueError("a warehouse layered over a snapshot is exposed with register_views()")
+        for name in GOLD_TABLES:
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMAS[name].fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet "
+                f"LOCATION '{self.location(name)}'"
+            )
+
     def row_counts(self) -> dict[str, int]:
         return {name: self.table(name).count() for name in GOLD_TABLES}

@@ -261,3 +261,17 @@ def test_csv_short_long_and_quoted_rows(spark, tmp_path):
     assert rows["1"]["Gender"] == 'Fe"male' and rows["1"]["_corrupt_record"] is None
     assert rows["2"]["Amount_spent"] is None
     assert rows["3"]["_corrupt_record"] is not None
+
+
+def test_warehouse_tables_in_spark_sql(spark, edge_raw):
+    wh = loaded_star(spark, build_silver(edge_raw))
+    wh.register_views(prefix="edge_")
+    total = spark.sql("SELECT sum(amount_spent) AS t FROM edge_fact_customer_spending").first()["t"]
+    assert total == Decimal("216.01")
+    spark.sql("CREATE DATABASE IF NOT EXISTS edge_catalog")
+    wh.create_catalog_tables("edge_catalog")
+    joined = spark.sql(
+        "SELECT s.segment, count(*) AS n FROM edge_catalog.fact_customer_spending f "
+        "JOIN edge_catalog.dim_segment s ON f.segment_id = s.segment_id GROUP BY s.segment"
+    )
+    assert sum(r["n"] for r in joined.collect()) == 8
