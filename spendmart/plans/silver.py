@@ -55,16 +55,21 @@ def run_silver(spark: SparkSession, raw: DataFrame, path: str, profile: Cleaning
     return written
 
 
-def silver_table(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Silver for the raw table in ``raw_folder``, built once per application
-    and profile into the session's work folder and then read from there."""
+def silver_location(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> str:
+    """Folder of the silver table for the raw table in ``raw_folder``, built
+    once per application and profile into the session's work folder."""
     key = (spark.sparkContext.applicationId, raw_folder, profile.name)
     path = _written.get(key)
     if path is None:
         path = f"{new_work_dir(spark, 'silver-' + profile.name)}/silver"
         run_silver(spark, read_spend_raw(spark, raw_folder), path, profile)
         _written[key] = path
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return path
+
+
+def silver_table(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Silver for the raw table in ``raw_folder`` (see :func:`silver_location`)."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_location(spark, raw_folder, profile))
 
 
 def silver_build(spark: SparkSession, raw_folder: str) -> DataFrame:
