@@ -212,7 +212,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the gold jobs return.
+# DuckDB SQL stating what the gold jobs return.
 
 FACT_BUILD_SQL = FACT_ROWS_SQL
 

@@ -208,7 +208,7 @@ def table_shape(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what the raw-record jobs return.
+# DuckDB SQL stating what the raw-record jobs return.
 
 TYPED_SCAN_SQL = TYPED_RAW_SQL
 

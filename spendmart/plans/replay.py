@@ -122,7 +122,7 @@ def monthly_aggregate_maintenance(spark: SparkSession, folder: str) -> DataFrame
     return aggregate.current()
 
 
-# Reference SQL (DuckDB) for the fact rows after the daily replay and the
+# DuckDB SQL for the fact rows after the daily replay and the
 # maintained monthly aggregate.
 
 DAILY_LOADS_SQL = ordered_load_sql("CAST(landed_at AS DATE)")

@@ -188,7 +188,7 @@ def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what the reports return.
+# DuckDB SQL stating what the reports return.
 
 _BANDS_VALUES = ", ".join(f"('{label}', {i + 1})" for i, label in enumerate(AGE_BAND_LABELS))
 

@@ -83,6 +83,6 @@ def silver_build_extended(spark: SparkSession, raw_folder: str) -> DataFrame:
     return silver_table(spark, raw_folder, EXTENDED_PROFILE)
 
 
-# Reference SQL (DuckDB) for the silver rows under each profile.
+# DuckDB SQL for the silver rows under each profile.
 SILVER_DEFAULT_SQL = SILVER_ROWS_SQL
 SILVER_EXTENDED_SQL = SILVER_EXTENDED_ROWS_SQL

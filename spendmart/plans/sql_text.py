@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what the
-jobs return. The reference SQL runs over the same Parquet tables registered
-as views under their table names; tests compare each job with it."""
+"""Building blocks of the DuckDB SQL that states what the jobs return. The
+SQL runs over the same Parquet tables registered as views under their table
+names; tests compare each job with it."""
 
 from __future__ import annotations
 

@@ -301,7 +301,7 @@ def referral_uplift(spark: SparkSession, star_folder: str) -> DataFrame:
     return referral_difference(read_star(spark, star_folder))
 
 
-# Reference SQL (DuckDB) stating what the star queries return.
+# DuckDB SQL stating what the star queries return.
 
 AVG_SPEND_BY_SEGMENT_SQL = f"""
 SELECT segment, {avg_cents('total', 'n')} AS avg_spent

@@ -30,13 +30,13 @@ STAR_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_gold_job_matches_reference_sql(spark, job, sql):
+def test_gold_job_matches_expected_sql(spark, job, sql):
     folder = data_dir("sf0.01")
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", STAR_CASES, ids=[c[0].__name__ for c in STAR_CASES])
-def test_star_check_matches_reference_sql(spark, scale, job, sql):
+def test_star_check_matches_expected_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_for(folder), sql)

@@ -31,13 +31,13 @@ RAW_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", SILVER_CASES, ids=[c[0].__name__ for c in SILVER_CASES])
-def test_silver_report_matches_reference_sql(spark, job, sql):
+def test_silver_report_matches_expected_sql(spark, job, sql):
     folder = data_dir("sf0.01")
     assert_same_rows(job(spark, folder), duck_for(folder), sql, float_tol=1e-9)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", RAW_CASES, ids=[c[0].__name__ for c in RAW_CASES])
-def test_raw_quality_job_matches_reference_sql(spark, scale, job, sql):
+def test_raw_quality_job_matches_expected_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_for(folder), sql)

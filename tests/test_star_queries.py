@@ -21,6 +21,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_star_query_matches_reference_sql(spark, scale, job, sql):
+def test_star_query_matches_expected_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck_for(folder), sql)
