@@ -419,3 +419,111 @@ SELECT CAST(n0 AS BIGINT) AS n0, CAST(n1 AS BIGINT) AS n1, mean0, mean1, mean1 -
        CASE WHEN n0 >= 2 AND n1 >= 2 THEN (mean1 - mean0) + 1.96 * sqrt(v1 / n1 + v0 / n0) END AS ci_high
 FROM g
 """
+
+
+# Further views of the star: mix, per-year ranking and seasonal growth.
+
+
+def segment_share_by_month(star: Star) -> DataFrame:
+    """Each segment's share of the month's total spend, in percent (rounded
+    to two places, halves away from zero). Months are the (year, month) of
+    the referenced date; the null-date member forms (null, null)."""
+    fact = star.fact.where(F.col("date_id").isNotNull() & F.col("segment_id").isNotNull())
+    pairs = fact.groupBy("date_id", "segment_id").agg(F.sum("amount_spent").alias("total"))
+    joined = pairs.join(star.dim_date.select("date_id", "year", "month"), "date_id").join(
+        star.dim_segment.select("segment_id", "segment"), "segment_id"
+    )
+    cells = joined.groupBy("year", "month", "segment").agg(F.sum("total").alias("total"))
+    # One window partition per month: bounded by the number of segments.
+    month = Window.partitionBy("year", "month")
+    month_total = F.sum("total").over(month)
+    share = F.when(
+        month_total != 0,
+        F.round(F.col("total").cast("decimal(24,2)") * F.lit(100) / month_total.cast("decimal(24,2)"), 2),
+    ).cast("decimal(10,2)")
+    return cells.select(
+        "year", "month", "segment", F.col("total").cast("decimal(38,2)").alias("total_spent"), share.alias("share_pct")
+    )
+
+
+def top_states_per_year(star: Star, k: int = 5) -> DataFrame:
+    """The ``k`` states with the highest total spend in each calendar year,
+    ranked from 1 (ties by state text, nulls last). Years with a null date
+    are left out."""
+    fact = star.fact.where(F.col("date_id").isNotNull() & F.col("location_id").isNotNull())
+    pairs = fact.groupBy("date_id", "location_id").agg(F.sum("amount_spent").alias("total"))
+    joined = pairs.join(star.dim_date.select("date_id", "year"), "date_id").join(
+        star.dim_location.select("location_id", "state_name"), "location_id"
+    )
+    totals = joined.where(F.col("year").isNotNull()).groupBy("year", "state_name").agg(F.sum("total").alias("total"))
+    # Ranked per year: each window partition holds one year's states.
+    per_year = Window.partitionBy("year").orderBy(F.desc_nulls_first("total"), F.asc_nulls_last("state_name"))
+    ranked = totals.withColumn("rank", F.row_number().over(per_year).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("year", "rank", "state_name", F.col("total").cast("decimal(38,2)").alias("total_spent"))
+
+
+def same_month_growth(star: Star) -> DataFrame:
+    """Total spend per (year, month) with the same month of the previous
+    year and the change in percent (null without that month or with a zero
+    total there)."""
+    g = spend_by_month(star).where(F.col("year").isNotNull())
+    prev = g.select(
+        (F.col("year") + 1).alias("year"), "month", F.col("total_spent").alias("previous_year_total")
+    )
+    joined = g.join(prev, ["year", "month"], "left")
+    current, before = F.col("total_spent").cast("decimal(20,2)"), F.col("previous_year_total").cast("decimal(20,2)")
+    growth = F.when(before.isNotNull() & (before != 0), F.round((current - before) * F.lit(100) / before, 2))
+    return joined.select(
+        "year", "month", "total_spent", "previous_year_total", growth.cast("decimal(20,2)").alias("growth_pct")
+    )
+
+
+def segment_month_share(spark: SparkSession, star_folder: str) -> DataFrame:
+    return segment_share_by_month(read_star(spark, star_folder))
+
+
+def state_rank_by_year(spark: SparkSession, star_folder: str) -> DataFrame:
+    return top_states_per_year(read_star(spark, star_folder))
+
+
+def monthly_yoy_growth(spark: SparkSession, star_folder: str) -> DataFrame:
+    return same_month_growth(read_star(spark, star_folder))
+
+
+SEGMENT_SHARE_BY_MONTH_SQL = """
+WITH cells AS (
+  SELECT d.year, d.month, s.segment, sum(f.amount_spent) AS total
+  FROM fact_customer_spending f
+  JOIN dim_date d ON f.date_id = d.date_id
+  JOIN dim_segment s ON f.segment_id = s.segment_id
+  GROUP BY d.year, d.month, s.segment)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, segment,
+       CAST(total AS DECIMAL(38,2)) AS total_spent,
+       CASE WHEN sum(total) OVER (PARTITION BY year, month) <> 0
+            THEN CAST(round(CAST(total AS DECIMAL(24,2)) * 100
+                            / CAST(sum(total) OVER (PARTITION BY year, month) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
+       END AS share_pct
+FROM cells
+"""
+
+TOP_STATES_PER_YEAR_SQL = """
+SELECT year, CAST(rnk AS INTEGER) AS rank, state_name, CAST(total AS DECIMAL(38,2)) AS total_spent FROM (
+  SELECT year, state_name, total,
+         row_number() OVER (PARTITION BY year ORDER BY total DESC NULLS FIRST, state_name ASC NULLS LAST) AS rnk
+  FROM (SELECT CAST(d.year AS INTEGER) AS year, l.state_name, sum(f.amount_spent) AS total
+        FROM fact_customer_spending f
+        JOIN dim_date d ON f.date_id = d.date_id
+        JOIN dim_location l ON f.location_id = l.location_id
+        WHERE d.year IS NOT NULL
+        GROUP BY d.year, l.state_name) t) r
+WHERE rnk <= 5
+"""
+
+SAME_MONTH_GROWTH_SQL = f"""
+WITH m AS ({SPEND_BY_MONTH_SQL}), g AS (SELECT * FROM m WHERE year IS NOT NULL)
+SELECT cur.year, cur.month, cur.total_spent, prev.total_spent AS previous_year_total,
+       CASE WHEN prev.total_spent IS NOT NULL AND prev.total_spent <> 0
+            THEN CAST(round(CAST(cur.total_spent - prev.total_spent AS DECIMAL(38,2)) * 100
+                            / CAST(prev.total_spent AS DECIMAL(38,10)), 2) AS DECIMAL(20,2)) END AS growth_pct
+FROM g cur LEFT JOIN g prev ON prev.year = cur.year - 1 AND prev.month = cur.month
+"""

@@ -16,6 +16,9 @@ CASES = [
     (q.yearly_spend_growth, q.YEARLY_GROWTH_SQL),
     (q.profile_attribute_spend, q.PROFILE_ATTRIBUTE_MEASURES_SQL),
     (q.referral_uplift, q.REFERRAL_DIFFERENCE_SQL),
+    (q.segment_month_share, q.SEGMENT_SHARE_BY_MONTH_SQL),
+    (q.state_rank_by_year, q.TOP_STATES_PER_YEAR_SQL),
+    (q.monthly_yoy_growth, q.SAME_MONTH_GROWTH_SQL),
 ]
 
 
