@@ -275,3 +275,25 @@ def test_warehouse_tables_in_spark_sql(spark, edge_raw):
         "JOIN edge_catalog.dim_segment s ON f.segment_id = s.segment_id GROUP BY s.segment"
     )
     assert sum(r["n"] for r in joined.collect()) == 8
+
+
+@pytest.mark.parametrize(
+    "written_before_stop",
+    [[], ["dim_date"], ["dim_customer_profile", "dim_segment"], ["dim_date", "dim_customer_profile", "dim_location", "dim_payment", "dim_segment"]],
+)
+def test_resumed_load_equals_uninterrupted_load(spark, edge_raw, written_before_stop):
+    silver = build_silver(edge_raw).cache()
+    whole = loaded_star(spark, silver)
+    expected = sorted(map(tuple, wide_view(whole.star()).collect()), key=repr)
+
+    wh = Warehouse.create(spark, new_work_dir(spark, "edge-resume"))
+    stopped = GoldLoad(wh, silver)
+    stopped.validate()
+    stopped.append_dimensions(written_before_stop)
+    kept = {t: sorted(map(tuple, wh.table(t).collect()), key=repr) for t in written_before_stop}
+    GoldLoad(wh, silver).run()
+    assert sorted(map(tuple, wide_view(wh.star()).collect()), key=repr) == expected
+    for table, rows in kept.items():
+        after = set(map(tuple, wh.table(table).collect()))
+        assert set(rows) <= after
+        assert wh.table(table).count() == whole.table(table).count()
