@@ -25,16 +25,23 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def _parse_or_fail(c: Column | str, dtype: str) -> Column:
+    text = null_if_missing(c)
+    parsed = text.try_cast(dtype)
+    failure = F.raise_error(F.concat(F.lit(f"not a {dtype} number: "), text))
+    return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
+
+
 def parse_integer(c: Column | str) -> Column:
     """Integer text to bigint; missing tokens give null and any other
-    non-integer text fails the query (ANSI cast)."""
-    return null_if_missing(c).cast("bigint")
+    non-integer text fails the query, whatever the session's ANSI setting."""
+    return _parse_or_fail(c, "bigint")
 
 
 def parse_number(c: Column | str) -> Column:
     """Decimal or scientific number text to double; missing tokens give null
-    and any other non-numeric text fails the query (ANSI cast)."""
-    return null_if_missing(c).cast("double")
+    and any other non-numeric text fails the query."""
+    return _parse_or_fail(c, "double")
 
 
 def to_cents(amount: Column | str) -> Column:

@@ -297,3 +297,19 @@ def test_resumed_load_equals_uninterrupted_load(spark, edge_raw, written_before_
         after = set(map(tuple, wh.table(table).collect()))
         assert set(rows) <= after
         assert wh.table(table).count() == whole.table(table).count()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_non_numeric_amount_fails_the_scan(spark, ansi):
+    from spendmart.sources.raw import typed_scan
+
+    raw = raw_rows(
+        spark, [("1", "2021-05-01 10:00:00", "Male", "30", "Single", "Ohio", "Gold", "employed", "Card", "1", "12,50")]
+    )
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception, match="not a double number"):
+            typed_scan(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
