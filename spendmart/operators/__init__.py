@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: cleaning steps, quantiles, surrogate
+keys, histograms, monthly series and sampling."""

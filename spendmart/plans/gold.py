@@ -136,10 +136,8 @@ class GoldLoad:
         self.staged = False
 
     def staged_table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._stage_schema(name)).parquet(f"{self.stage_root}/{name}")
-
-    def _stage_schema(self, name: str):
-        return GOLD_SCHEMAS[name]
+        """Rows this load adds to a gold table, as staged."""
+        return self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(f"{self.stage_root}/{name}")
 
     def stage(self) -> None:
         # Fact rows (silver deduplicated to the twelve fact columns) are

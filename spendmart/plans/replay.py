@@ -33,12 +33,12 @@ def landing_days(raw: DataFrame) -> list:
     return [r["day"] for r in days.collect()]
 
 
-def monthly_aggregate(star: Star) -> DataFrame:
+def monthly_aggregate(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Total spend and fact rows per (year, month) of the referenced date."""
-    per_date = star.fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
+    per_date = fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
         F.sum("amount_spent").alias("total"), F.count(F.lit(1)).alias("n")
     )
-    joined = per_date.join(star.dim_date.select("date_id", "year", "month"), "date_id")
+    joined = per_date.join(dim_date.select("date_id", "year", "month"), "date_id")
     return joined.groupBy("year", "month").agg(
         F.sum("total").cast("decimal(38,2)").alias("total_spent"), F.sum("n").cast("bigint").alias("transactions")
     )
@@ -75,16 +75,14 @@ class MonthlyAggregate:
         return f"{self.folder}/v{version}"
 
     def initialize(self, star: Star) -> None:
-        monthly_aggregate(star).write.mode("overwrite").parquet(self.path(0))
+        monthly_aggregate(star.fact, star.dim_date).write.mode("overwrite").parquet(self.path(0))
 
     def current(self) -> DataFrame:
         return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path(self.version))
 
     def add_fact_rows(self, new_facts: DataFrame, dim_date: DataFrame) -> None:
         """Fold newly written fact rows into the aggregate (a new version)."""
-        delta = monthly_aggregate(
-            Star(new_facts, dim_date, None, None, None, None)  # only fact and dates are read
-        )
+        delta = monthly_aggregate(new_facts, dim_date)
         merge_monthly(self.current(), delta).write.mode("overwrite").parquet(self.path(self.version + 1))
         self.version += 1
 

@@ -1,0 +1 @@
+"""Raw record sources and the gold warehouse."""
