@@ -313,3 +313,19 @@ def test_non_numeric_amount_fails_the_scan(spark, ansi):
             typed_scan(raw).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_landing_fails_without_source_and_replaces_bronze(spark, tmp_path):
+    from spendmart.plans.raw_profiling import SourceMissingError, land_bronze
+
+    with pytest.raises(SourceMissingError):
+        land_bronze(spark, str(tmp_path / "missing.parquet"), str(tmp_path / "bronze"))
+    source = str(tmp_path / "raw")
+    raw_rows(
+        spark, [("1", "2021-05-01 10:00:00", "Male", " 30 ", "Single", "Ohio ", "Gold", "employed", "Card", "1", "")]
+    ).write.parquet(source)
+    land_bronze(spark, source, str(tmp_path / "bronze"))
+    again = land_bronze(spark, source, str(tmp_path / "bronze"))
+    rows = again.collect()
+    assert len(rows) == 1
+    assert rows[0]["Age"] == " 30 " and rows[0]["State_names"] == "Ohio " and rows[0]["Amount_spent"] == ""
