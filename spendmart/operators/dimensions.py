@@ -46,26 +46,24 @@ def next_id(stored: DataFrame, id_column: str) -> int:
 
 
 def assign_ids(members: DataFrame, keys, id_column: str, start: int, buckets: int | None = None) -> DataFrame:
-    """Give distinct members consecutive ids from ``start``, deterministically
-    (ordered by hash bucket, then natural key) and without a global sort.
-
-    Members are spread over ``buckets`` hash buckets; the per-bucket counts
-    (one row per bucket) give each bucket its offset, and a row number within
-    the bucket completes the id. The result does not depend on partitioning,
-    so a recomputed task gives the same ids.
+    """Give distinct members unique ids from ``start`` upwards,
+    deterministically and without a global sort.
+
+    Members are spread over ``buckets`` hash buckets of their natural key and
+    numbered within their bucket in key order; member ``r`` (from 0) of bucket
+    ``b`` gets ``start + r * buckets + b``. Ids are unique, never below
+    ``start``, and nearly dense (a bucket holds about ``1 / buckets`` of the
+    members). They do not depend on partitioning, so a recomputed task
+    gives the same ids.
     """
     buckets = buckets or id_buckets(members)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    tagged = members.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*[F.asc_nulls_last(k) for k in keys])
-    # ``offsets`` has at most ``buckets`` rows, so broadcasting it is bounded.
-    numbered = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        id_column, F.lit(start) + F.col("_offset") + F.row_number().over(within) - F.lit(1)
+    rank = F.row_number().over(within) - F.lit(1)
+    numbered = members.withColumn("_bucket", bucket).withColumn(
+        id_column, F.lit(start) + rank * F.lit(buckets) + F.col("_bucket")
     )
-    return numbered.drop("_bucket", "_offset")
+    return numbered.drop("_bucket")
 
 
 def new_members_with_ids(candidates: DataFrame, stored: DataFrame, dim: Dimension) -> DataFrame:
