@@ -134,6 +134,7 @@ class GoldLoad:
         self.silver = silver
         self.stage_root = f"{warehouse.root}/_staging/{name or uuid.uuid4().hex[:12]}"
         self.staged = False
+        self._added: dict[str, int] | None = None
 
     def staged_table(self, name: str) -> DataFrame:
         """Rows this load adds to a gold table, as staged."""
@@ -215,26 +216,38 @@ class GoldLoad:
         if problems:
             raise LoadRejected("gold load rejected: " + "; ".join(problems))
 
+    def _has_rows(self, table: str) -> bool:
+        return self._added is None or self._added[table] > 0
+
     def append_dimensions(self, tables=None) -> None:
-        chosen = [d.table for d in DIMENSIONS if tables is None or d.table in tables]
+        chosen = [
+            d.table for d in DIMENSIONS if (tables is None or d.table in tables) and self._has_rows(d.table)
+        ]
         run_concurrently(
             [lambda t=t: self.warehouse.append(t, self.staged_table(t)) for t in chosen]
         )
 
     def append_fact(self) -> None:
-        self.warehouse.append(FACT_TABLE, self.staged_table(FACT_TABLE))
+        if self._has_rows(FACT_TABLE):
+            self.warehouse.append(FACT_TABLE, self.staged_table(FACT_TABLE))
 
     def rows_added(self) -> dict[str, int]:
         """Rows this load adds (or added) per table, counted in one job."""
-        counts = None
-        for name in GOLD_TABLES:
-            part = self.staged_table(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-            counts = part if counts is None else counts.unionByName(part)
-        return {r["t"]: r["n"] for r in counts.collect()}
+        if self._added is None:
+            counts = None
+            for name in GOLD_TABLES:
+                part = self.staged_table(name).agg(F.count(F.lit(1)).alias("n")).select(
+                    F.lit(name).alias("t"), "n"
+                )
+                counts = part if counts is None else counts.unionByName(part)
+            self._added = {r["t"]: r["n"] for r in counts.collect()}
+        return dict(self._added)
 
     def run(self) -> "GoldLoad":
-        """Stage, validate, append members then facts."""
+        """Stage, validate, append members then facts (tables with nothing
+        new are not written)."""
         self.validate()
+        self.rows_added()
         self.append_dimensions()
         self.append_fact()
         log.info("gold load appended staged rows from %s", self.stage_root)
