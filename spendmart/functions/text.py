@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendmart.model import MISSING_TOKENS
+from spendmart.model import MISSING_TOKENS, WHITESPACE_CLASS
 
 
 def _col(c: Column | str) -> Column:
@@ -31,8 +31,9 @@ def collapse_spaces(c: Column | str) -> Column:
     """Trim surrounding white space and replace inner runs by one space;
     empty text becomes null."""
     c = _col(c)
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    collapsed = F.regexp_replace(trimmed, r"\s+", " ")
+    ws = WHITESPACE_CLASS
+    trimmed = F.regexp_replace(c, f"^{ws}+|{ws}+$", "")
+    collapsed = F.regexp_replace(trimmed, f"{ws}+", " ")
     return F.nullif(collapsed, F.lit(""))
 
 

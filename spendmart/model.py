@@ -104,6 +104,11 @@ MISSING_TOKENS = [
     "null",
 ]
 
+# White space for text cleaning: the Unicode White_Space characters (tab,
+# line feed, vertical tab, form feed, carriage return, next line and every
+# space or separator character), written so Java and RE2 regexes agree.
+WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
 # The only accepted transaction-date shape: YYYY-MM-DD HH:MM:SS.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 

@@ -4,7 +4,7 @@ names; tests compare each job with it."""
 
 from __future__ import annotations
 
-from spendmart.model import AGE_BAND_EDGES, AGE_BAND_LABELS, MISSING_TOKENS, RAW_FIELDS
+from spendmart.model import AGE_BAND_EDGES, AGE_BAND_LABELS, MISSING_TOKENS, RAW_FIELDS, WHITESPACE_CLASS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in ["", *MISSING_TOKENS])
 _TS_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -36,7 +36,8 @@ def avg_cents(total: str, n: str) -> str:
 
 
 def normalized(col: str) -> str:
-    inner = f"regexp_replace(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    ws = WHITESPACE_CLASS
+    inner = f"regexp_replace(regexp_replace({col}, '^{ws}+|{ws}+$', '', 'g'), '{ws}+', ' ', 'g')"
     return f"NULLIF({inner}, '')"
 
 
