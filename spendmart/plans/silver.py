@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
 from spendmart.operators.cleaning import clean, raw_age_median
 from spendmart.plans.sql_text import SILVER_EXTENDED_ROWS_SQL, SILVER_ROWS_SQL
-from spendmart.session import new_work_dir
+from spendmart.session import application_id, new_work_dir
 from spendmart.sources.raw import read_spend_raw, typed_scan
 
 log = logging.getLogger("spendmart.silver")
@@ -58,7 +58,7 @@ def run_silver(spark: SparkSession, raw: DataFrame, path: str, profile: Cleaning
 def silver_location(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> str:
     """Folder of the silver table for the raw table in ``raw_folder``, built
     once per application and profile into the session's work folder."""
-    key = (spark.sparkContext.applicationId, raw_folder, profile.name)
+    key = (application_id(spark), raw_folder, profile.name)
     path = _written.get(key)
     if path is None:
         path = f"{new_work_dir(spark, 'silver-' + profile.name)}/silver"

@@ -38,11 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     is then registered as the session's checkpoint folder. On a cluster the
     setting must name shared storage, so an unset one is an error.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext here; the
+        # setting is read from the session configuration alone.
+        if configured:
+            return configured
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs") from None
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
@@ -52,6 +59,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
 
 
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running application."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "remote")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/spendmart/{name}-{uuid.uuid4().hex[:12]}"
