@@ -15,10 +15,12 @@ from spendmart.functions.bands import age_group
 from spendmart.functions.parsing import parse_timestamp, to_cents
 from spendmart.functions.text import normalize_text
 from spendmart.model import AGE_BAND_EDGES, AGE_BAND_LABELS
+from spendmart.operators.dimensions import assign_ids
 from spendmart.operators.histogram import equal_width_histogram
 from spendmart.operators.quantiles import exact_median, exact_quantiles
 
-TEXT = st.text(alphabet=st.sampled_from(list("aAbBéÉ -'\t xyzNORTH")), max_size=12)
+# Letters, an apostrophe, a tab, a space and a no-break space (U+00A0).
+TEXT = st.text(alphabet=st.sampled_from(list("aAbBéÉ -'\t\u00a0xyzNORTH")), max_size=12)
 
 
 @settings(max_examples=5, deadline=None)
@@ -136,3 +138,15 @@ def test_timestamps_sequence_parse(spark):
     parsed = [r["p"] for r in df.select(parse_timestamp("t").alias("p")).collect()]
     assert parsed == [start + timedelta(seconds=i * 3607) for i in range(500)]
     assert df.select(F.count(parse_timestamp("t"))).first()[0] == 500
+
+
+def test_surrogate_ids_unique_and_independent_of_partitioning(spark):
+    rng = random.Random(11)
+    names = [None, "", " Ohio", "Ohio", "OHIO"] + [f"state {rng.randrange(10**6)}" for _ in range(2000)]
+    members = spark.createDataFrame([(n,) for n in dict.fromkeys(names)], "state_name string")
+    first = {r["state_name"]: r["location_id"] for r in assign_ids(members, ["state_name"], "location_id", 100, 16).collect()}
+    shuffled = members.repartition(7).sortWithinPartitions(F.rand(3))
+    second = {r["state_name"]: r["location_id"] for r in assign_ids(shuffled, ["state_name"], "location_id", 100, 16).collect()}
+    assert first == second
+    assert len(set(first.values())) == len(first)
+    assert min(first.values()) >= 100
