@@ -527,3 +527,37 @@ SELECT cur.year, cur.month, cur.total_spent, prev.total_spent AS previous_year_t
                             / CAST(prev.total_spent AS DECIMAL(38,10)), 2) AS DECIMAL(20,2)) END AS growth_pct
 FROM g cur LEFT JOIN g prev ON prev.year = cur.year - 1 AND prev.month = cur.month
 """
+
+
+def spend_by_weekday_hour(star: Star) -> DataFrame:
+    """Total spend and transactions per ISO weekday (1 = Monday) and hour of
+    the transaction time, the data of a weekly spending heat map. Rows with
+    a null date are left out."""
+    per_date = star.fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
+        F.sum("amount_spent").alias("total"), F.count(F.lit(1)).alias("n")
+    )
+    dated = per_date.join(star.dim_date.select("date_id", "full_date"), "date_id").where(
+        F.col("full_date").isNotNull()
+    )
+    keyed = dated.select(
+        (F.weekday("full_date") + 1).cast("int").alias("weekday"),
+        F.hour("full_date").cast("int").alias("hour"),
+        "total",
+        "n",
+    )
+    return keyed.groupBy("weekday", "hour").agg(
+        F.sum("total").cast("decimal(38,2)").alias("total_spent"), F.sum("n").cast("bigint").alias("transactions")
+    )
+
+
+def weekday_hour_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    return spend_by_weekday_hour(read_star(spark, star_folder))
+
+
+SPEND_BY_WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(d.full_date) AS INTEGER) AS weekday, CAST(hour(d.full_date) AS INTEGER) AS hour,
+       CAST(sum(f.amount_spent) AS DECIMAL(38,2)) AS total_spent, CAST(count(*) AS BIGINT) AS transactions
+FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
+WHERE d.full_date IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (q.segment_month_share, q.SEGMENT_SHARE_BY_MONTH_SQL),
     (q.state_rank_by_year, q.TOP_STATES_PER_YEAR_SQL),
     (q.monthly_yoy_growth, q.SAME_MONTH_GROWTH_SQL),
+    (q.weekday_hour_spend, q.SPEND_BY_WEEKDAY_HOUR_SQL),
 ]
 
 
