@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendmart.model import AGE_BAND_EDGES, AGE_BAND_LABELS
+from spendmart.session import literal_table
 
 
 def age_group(age: Column | str) -> Column:
@@ -20,7 +21,6 @@ def age_group(age: Column | str) -> Column:
 
 def band_positions(spark):
     """One row per band: ``age_group`` label and its 1-based ``position``."""
-    return spark.createDataFrame(
-        [(label, i + 1) for i, label in enumerate(AGE_BAND_LABELS)],
-        "age_group string, position int",
+    return literal_table(
+        spark, [(label, i + 1) for i, label in enumerate(AGE_BAND_LABELS)], "age_group string, position int"
     )

@@ -41,7 +41,7 @@ from spendmart.plans.sql_text import (
     fact_rows_sql,
     over_silver,
 )
-from spendmart.session import new_work_dir
+from spendmart.session import literal_table, new_work_dir
 from spendmart.sources.warehouse import Warehouse, read_star
 
 
@@ -105,7 +105,7 @@ def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
         wh.append(dim.table, fresh)
         added = fresh.count()
         report.append((dim.table, added, before + added))
-    return spark.createDataFrame(report, "dimension string, new_members bigint, rows_after bigint")
+    return literal_table(spark, report, "dimension string, new_members bigint, rows_after bigint")
 
 
 def _load_into(spark: SparkSession, folder: str, base: str | None, profile=None) -> Warehouse:
@@ -137,7 +137,7 @@ def gold_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     second = GoldLoad(wh, silver_build(spark, folder)).run().rows_added()
     after = wh.row_counts()
     rows = [(name, int(second[name]), int(after[name])) for name in GOLD_TABLES]
-    return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_after bigint")
+    return literal_table(spark, rows, "table_name string, rows_added bigint, rows_after bigint")
 
 
 def gold_load_resume(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from spendmart.operators.series import (
 from spendmart.plans.gold import fact_rows
 from spendmart.plans.silver import silver_build
 from spendmart.plans.sql_text import age_band, over_silver
-from spendmart.session import new_work_dir, run_concurrently
+from spendmart.session import literal_table, new_work_dir, run_concurrently
 from spendmart.sources.warehouse import read_star
 
 log = logging.getLogger("spendmart.reports")
@@ -118,7 +118,7 @@ def write_reports(silver: DataFrame, folder: str) -> DataFrame:
     finally:
         kept.unpersist()
     log.info("reports written to %s: %s", folder, written)
-    return spark.createDataFrame(written, "report string, rows_written bigint")
+    return literal_table(spark, written, "report string, rows_written bigint")
 
 
 def _report_job(name: str):

@@ -6,7 +6,10 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spendmart.model import schema_of
 
 log = logging.getLogger("spendmart")
 
@@ -84,3 +87,17 @@ def run_concurrently(tasks, max_workers: int = 8) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def literal_table(spark: SparkSession, rows, schema) -> DataFrame:
+    """A small table of literal rows built inside the JVM (no Python worker
+    needed to decode them). ``schema`` is a StructType or a
+    ``name type, ...`` list."""
+    struct = schema_of(schema) if isinstance(schema, str) else schema
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+    records = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, struct.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*records)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmart.model import DIMENSIONS, FACT_TABLE, GOLD_SCHEMAS, GOLD_TABLES
-from spendmart.session import run_concurrently
+from spendmart.session import literal_table, run_concurrently
 from spendmart.sources.raw import table_path
 
 
@@ -67,9 +67,9 @@ class Warehouse:
         wh = cls(spark, root, base)
 
         def declare(name):
-            return lambda: spark.createDataFrame([], GOLD_SCHEMAS[name]).write.mode("append").parquet(
-                wh.location(name)
-            )
+            # One empty partition: a single schema-only file per table.
+            empty = literal_table(spark, [], GOLD_SCHEMAS[name]).coalesce(1)
+            return lambda: empty.write.mode("append").parquet(wh.location(name))
 
         run_concurrently([declare(name) for name in GOLD_TABLES])
         return wh
