@@ -75,8 +75,13 @@ def new_members_with_ids(candidates: DataFrame, stored: DataFrame, dim: Dimensio
 
 
 def lookup_ids(rows: DataFrame, dim_rows: DataFrame, dim: Dimension) -> DataFrame:
-    """Add the dimension id of each row's natural key (left join, nulls equal)."""
+    """Add the dimension id of each row's natural key (left join, nulls equal).
+
+    A natural key held by several members (several null members are legal
+    under a unique constraint, and the profile has none) resolves to its
+    smallest id, so a lookup never multiplies rows."""
     keys = list(dim.natural_key)
     cond = null_safe_condition("r", "d", keys)
-    joined = rows.alias("r").join(dim_rows.select(dim.id_column, *keys).alias("d"), cond, "left")
+    resolved = dim_rows.groupBy(*keys).agg(F.min(dim.id_column).alias(dim.id_column))
+    joined = rows.alias("r").join(resolved.alias("d"), cond, "left")
     return joined.select("r.*", F.col(f"d.{dim.id_column}").alias(dim.id_column))

@@ -329,3 +329,34 @@ def test_landing_fails_without_source_and_replaces_bronze(spark, tmp_path):
     rows = again.collect()
     assert len(rows) == 1
     assert rows[0]["Age"] == " 30 " and rows[0]["State_names"] == "Ohio " and rows[0]["Amount_spent"] == ""
+
+
+def test_repeated_natural_keys_in_stored_star_resolve_to_one_member(spark, tmp_path):
+    # A made-up stored star with two null location members and a profile
+    # stored twice.
+    from spendmart.model import GOLD_SCHEMAS
+
+    base = str(tmp_path)
+    tables = {
+        "dim_date": [],
+        "dim_customer_profile": [(5, "Male", 30, "25-34", "Single", "employed", 1), (9, "Male", 30, "25-34", "Single", "employed", 1)],
+        "dim_location": [(3, None), (4, None), (7, "Ohio")],
+        "dim_payment": [],
+        "dim_segment": [],
+        "fact_customer_spending": [],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, GOLD_SCHEMAS[name]).coalesce(1).write.parquet(f"{base}/{name}.parquet")
+    raw = raw_rows(
+        spark,
+        [
+            ("21", "2021-05-01 10:00:00", "Male", "30", "Single", None, "Gold", "employed", "Card", "1", "10.00"),
+            ("22", "2021-05-02 10:00:00", "Male", "30", "Single", "Ohio", "Gold", "employed", "Card", "1", "11.00"),
+        ],
+    )
+    wh = Warehouse.create(spark, new_work_dir(spark, "edge-repeated"), base=base)
+    GoldLoad(wh, build_silver(raw)).run()
+    facts = {r["transaction_id"]: r for r in wh.table("fact_customer_spending").collect()}
+    assert facts[21]["location_id"] == 3 and facts[22]["location_id"] == 7
+    assert facts[21]["customer_profile_id"] == 5 == facts[22]["customer_profile_id"]
+    assert wh.table("dim_location").count() == 3
