@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
+def equal_width_histogram(df: DataFrame, column: str, bins: int, weight: str | None = None) -> DataFrame:
     """Count values in ``bins`` equal-width bins from the minimum to the maximum.
 
     Edges are ``lo + i * ((hi - lo) / bins)`` in double precision and the last
@@ -15,10 +15,12 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     value's bin is first estimated by division and then moved by one when it
     lies outside its bin's edges, so values on an edge land where the edge
     comparison puts them. One pass for the range, one for the counts; the
-    bin spine is generated by Spark.
+    bin spine is generated by Spark. With ``weight``, each row stands for
+    that many values (for example distinct values with their counts).
     """
     x = F.col(column).cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    w = F.col(weight) if weight else F.lit(1)
+    values = df.select(x.alias("x"), w.alias("w")).where(F.col("x").isNotNull())
     row = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     spark = df.sparkSession
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
@@ -47,7 +49,7 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
         .when((F.col("x") >= upper_edge(b)) & (b < bins - 1), b + 1)
         .otherwise(b)
     )
-    counts = values.select(moved.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    counts = values.select(moved.alias("bin"), "w").groupBy("bin").agg(F.sum("w").alias("count"))
     out = spine.join(counts, "bin", "left")
     bcol = F.col("bin")
     return out.select(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,29 +93,92 @@ REPORTS = {
     "top_states_report": top_states_table,
 }
 
-REPORT_COLUMNS = ["transaction_date", "age", "segment", "payment_method", "state_name", "amount_spent"]
-
-
 def write_report(df: DataFrame, path: str) -> DataFrame:
     """Write a report table (small by construction) and read it back."""
     df.coalesce(1).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Grouping sets of the single report pass, by the column each one groups.
+REPORT_KEYS = ["segment", "payment_method", "month_start", "age_group", "state_name", "amount_spent"]
+
+
+def report_aggregates(silver: DataFrame) -> DataFrame:
+    """Everything the six reports need, from one scan of silver: amount sum
+    and row count per segment, payment method, calendar month, age band and
+    state, and row count per distinct amount (for the histogram). One
+    aggregation with grouping sets, combined on the map side; ``grouped``
+    names the key of each output row."""
+    keyed = silver.select(
+        "segment",
+        "payment_method",
+        F.trunc(F.to_date("transaction_date"), "month").alias("month_start"),
+        age_group("age").alias("age_group"),
+        "state_name",
+        "amount_spent",
+    )
+    g = keyed.groupingSets([[F.col(k)] for k in REPORT_KEYS], *REPORT_KEYS).agg(
+        F.sum("amount_spent").alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        *[F.grouping(k).alias(f"_g_{k}") for k in REPORT_KEYS],
+    )
+    grouped = None
+    for k in REPORT_KEYS:
+        cond = F.col(f"_g_{k}") == 0
+        grouped = F.when(cond, F.lit(k)) if grouped is None else grouped.when(cond, F.lit(k))
+    return g.select(grouped.alias("grouped"), *REPORT_KEYS, "total", "n")
+
+
+def reports_from_aggregates(agg: DataFrame, bins: int = HISTOGRAM_BINS) -> dict[str, DataFrame]:
+    """The six report tables from :func:`report_aggregates` rows."""
+
+    def part(key):
+        return agg.where(F.col("grouped") == key)
+
+    segment = part("segment").where(F.col("segment").isNotNull())
+    payment = part("payment_method").where(F.col("payment_method").isNotNull())
+    months = part("month_start").where(F.col("month_start").isNotNull()).select("month_start", "total")
+    bands = part("age_group").where(F.col("age_group").isNotNull())
+    states = part("state_name").where(F.col("state_name").isNotNull())
+    amounts = part("amount_spent").select("amount_spent", "n")
+    order = [F.desc("total_amount"), F.asc("state_name")]
+    top = states.select("state_name", F.col("total").alias("total_amount")).orderBy(*order).limit(10)
+    band_means = bands.select("age_group", (F.col("total") / F.col("n")).alias("mean_amount"))
+    return {
+        "amount_histogram": equal_width_histogram(amounts, "amount_spent", bins, weight="n"),
+        "mean_by_segment": segment.select("segment", (F.col("total") / F.col("n")).alias("mean_amount")).orderBy(
+            "mean_amount"
+        ),
+        "total_by_payment": payment.select("payment_method", F.col("total").alias("total_amount")).orderBy(
+            "total_amount"
+        ),
+        "monthly_resample": fill_months(months)
+        .select("month_end", F.col("total").cast("double").alias("total_amount"))
+        .orderBy("month_end"),
+        "mean_by_age_group": band_positions(agg.sparkSession)
+        .join(band_means, "age_group", "left")
+        .select("age_group", "position", "mean_amount")
+        .orderBy("position"),
+        "top_states_report": top.withColumn(
+            "rank", F.row_number().over(Window.orderBy(*order)).cast("int")
+        ).orderBy("rank"),
+    }
+
+
 def write_reports(silver: DataFrame, folder: str) -> DataFrame:
-    """Compute and write the six report tables from one read of silver (the
-    report columns are kept on executors, memory first, for the six
-    aggregations). Returns ``(report, rows_written)``."""
+    """Compute and write the six report tables from one read of silver: one
+    grouping-sets aggregation (written, so the reports read it rather than
+    silver), then the six small tables from it. Returns
+    ``(report, rows_written)``."""
     spark = silver.sparkSession
-    kept = silver.select(*REPORT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    report_aggregates(silver).write.mode("overwrite").parquet(f"{folder}/_aggregates")
+    agg = spark.read.parquet(f"{folder}/_aggregates")
+    tables = reports_from_aggregates(agg)
 
-        def report_task(name, build):
-            return lambda: (name, write_report(build(kept), f"{folder}/{name}").count())
+    def report_task(name):
+        return lambda: (name, write_report(tables[name], f"{folder}/{name}").count())
 
-        written = run_concurrently([report_task(n, b) for n, b in REPORTS.items()])
-    finally:
-        kept.unpersist()
+    written = run_concurrently([report_task(n) for n in REPORTS])
     log.info("reports written to %s: %s", folder, written)
     return literal_table(spark, written, "report string, rows_written bigint")
 
