@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, data_dir, duck_for
+from helpers import assert_same_rows, data_dir, duck_for
 
 from spendmart.plans import gold_jobs as g
 

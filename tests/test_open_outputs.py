@@ -4,7 +4,7 @@ exact values computed with DuckDB over the same tables."""
 import math
 
 import pytest
-from conftest import data_dir, duck_for
+from helpers import data_dir, duck_for
 
 from spendmart.plans import approximate, gold_jobs, reports
 from spendmart.plans.silver import SILVER_DEFAULT_SQL, silver_build

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 
 from spendmart.plans import gold, star_queries
 from spendmart.plans.silver import build_silver
