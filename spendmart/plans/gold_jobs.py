@@ -65,14 +65,17 @@ def dim_customer_profile_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_location_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct silver state names (null included) with their silver row counts."""
     return members_with_rows(silver_build(spark, folder), "state_name")
 
 
 def dim_payment_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct silver payment methods (null included) with their silver row counts."""
     return members_with_rows(silver_build(spark, folder), "payment_method")
 
 
 def dim_segment_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct silver segments (null included) with their silver row counts."""
     return members_with_rows(silver_build(spark, folder), "segment")
 
 
@@ -161,22 +164,27 @@ def reloaded_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_ids_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids on several silver rows, and whether their fact rows still differ."""
     return conflicting_ids(silver_build(spark, folder))
 
 
 def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Violating rows per table and rule of the stored star, zero counts included."""
     return constraint_report(read_star(spark, folder))
 
 
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fact references that point to no dimension row."""
     return orphan_references(read_star(spark, folder))
 
 
 def unused_dim_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored dimension members that no fact row references."""
     return unreferenced_members(read_star(spark, folder))
 
 
 def star_wide_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored fact row with the natural attributes of its five dimensions."""
     return wide_view(read_star(spark, folder))
 
 

@@ -254,50 +254,62 @@ def referral_difference(star: Star, z: float = 1.96) -> DataFrame:
 
 
 def segment_avg_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Average spend per transaction for each segment of the stored star, highest first."""
     return avg_spend_by_segment(read_star(spark, star_folder))
 
 
 def top_states(spark: SparkSession, star_folder: str) -> DataFrame:
+    """The ten states with the highest total spend in the stored star, ranked."""
     return top_states_by_spend(read_star(spark, star_folder))
 
 
 def payment_avg_ticket(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Average ticket per payment method in the stored star, highest first."""
     return avg_ticket_by_payment(read_star(spark, star_folder))
 
 
 def monthly_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Total spend per calendar year and month in the stored star, in date order."""
     return spend_by_month(read_star(spark, star_folder))
 
 
 def referral_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Average spend and transaction count with and without referral."""
     return spend_by_referral(read_star(spark, star_folder))
 
 
 def state_month_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Total spend and transactions per state and calendar month."""
     return spend_by_state_month(read_star(spark, star_folder))
 
 
 def segment_payment_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Spend measures per segment and payment method pair."""
     return spend_by_segment_payment(read_star(spark, star_folder))
 
 
 def age_group_referral_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Average spend and transactions per age band and referral flag."""
     return spend_by_age_group_referral(read_star(spark, star_folder))
 
 
 def quarterly_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Total spend and transactions per calendar year and quarter."""
     return spend_by_quarter(read_star(spark, star_folder))
 
 
 def yearly_spend_growth(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Total spend per year with the change against the previous year, in percent."""
     return yearly_growth(read_star(spark, star_folder))
 
 
 def profile_attribute_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Spend measures per value of gender, marital status, employment status and age band."""
     return profile_attribute_measures(read_star(spark, star_folder))
 
 
 def referral_uplift(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Difference in mean spend of referred and other customers with a 95% interval."""
     return referral_difference(read_star(spark, star_folder))
 
 
@@ -479,14 +491,17 @@ def same_month_growth(star: Star) -> DataFrame:
 
 
 def segment_month_share(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Each segment's share of the month's spend in the stored star."""
     return segment_share_by_month(read_star(spark, star_folder))
 
 
 def state_rank_by_year(spark: SparkSession, star_folder: str) -> DataFrame:
+    """The five states with the highest spend in each calendar year."""
     return top_states_per_year(read_star(spark, star_folder))
 
 
 def monthly_yoy_growth(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Spend per month against the same month of the previous year, in percent."""
     return same_month_growth(read_star(spark, star_folder))
 
 
@@ -551,6 +566,7 @@ def spend_by_weekday_hour(star: Star) -> DataFrame:
 
 
 def weekday_hour_spend(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Spend and transactions per ISO weekday and hour of the transaction time."""
     return spend_by_weekday_hour(read_star(spark, star_folder))
 
 
