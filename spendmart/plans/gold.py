@@ -262,46 +262,55 @@ def load(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
 def constraint_report(star: Star) -> DataFrame:
     """Violating rows per (table, rule) of the star's declared constraints,
     zero counts included. Nulls never violate uniqueness, reference or width
-    rules."""
-    parts = []
-
-    def add(table: str, rule: str, count_df: DataFrame):
-        parts.append(count_df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"))
-
-    def count_where(df: DataFrame, cond) -> DataFrame:
-        return df.agg(F.count_if(cond).alias("violations"))
-
-    def shared(df: DataFrame, column: str) -> DataFrame:
-        groups = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        return groups.where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+    rules.
 
+    Per table, the null-id and text-width counts come from one aggregate; the
+    fact's five references are counted per value in one grouping-sets pass,
+    and those per-value counts (not fact rows) are anti-joined with each
+    dimension's ids."""
     tables = {name: star.table(name) for name in GOLD_TABLES}
     id_of = {d.table: d.id_column for d in DIMENSIONS}
     id_of[FACT_TABLE] = "transaction_id"
+    widths = {}
+    for table, column, width in TEXT_WIDTHS:
+        widths.setdefault(table, []).append((column, width))
+
+    def rows_of(table: str, counts: DataFrame) -> DataFrame:
+        """(table_name, rule, violations) rows from a one-row aggregate whose
+        columns are named by rule."""
+        return counts.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("rule"), F.col(c).alias("violations")) for c in counts.columns])
+            ).alias("r")
+        ).select(F.lit(table).alias("table_name"), "r.rule", "r.violations")
+
+    def shared(df: DataFrame, column: str, rule: str) -> DataFrame:
+        groups = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        return groups.where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).alias(rule))
+
+    parts = []
     for name in GOLD_TABLES:
         df, pk = tables[name], id_of[name]
-        add(name, "pk_null", count_where(df, F.col(pk).isNull()))
-        add(name, "pk_duplicate", shared(df, pk))
+        checks = [F.count_if(F.col(pk).isNull()).alias("pk_null")]
+        if name == FACT_TABLE:
+            checks.append(F.count_if(F.abs(F.col("amount_spent")) >= F.lit(AMOUNT_LIMIT)).alias("amount_range"))
+        checks += [F.count_if(F.length(c) > w).alias(f"length_{c}") for c, w in widths.get(name, [])]
+        parts.append(rows_of(name, df.agg(*checks)))
+        parts.append(rows_of(name, shared(df, pk, "pk_duplicate")))
     for dim in (DIM_DATE, DIM_LOCATION, DIM_PAYMENT, DIM_SEGMENT):
-        add(dim.table, "unique_natural_key", shared(tables[dim.table], dim.natural_key[0]))
-    fact = tables[FACT_TABLE]
-    for dim in DIMENSIONS:
-        per_ref = (
-            fact.where(F.col(dim.fact_column).isNotNull())
-            .groupBy(dim.fact_column)
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        dangling = per_ref.join(
-            tables[dim.table].select(F.col(dim.id_column).alias(dim.fact_column)), dim.fact_column, "left_anti"
-        )
-        add(FACT_TABLE, f"fk_{dim.fact_column}", dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")))
-    add(
-        FACT_TABLE,
-        "amount_range",
-        count_where(fact, F.abs(F.col("amount_spent")) >= F.lit(AMOUNT_LIMIT)),
+        parts.append(rows_of(dim.table, shared(tables[dim.table], dim.natural_key[0], "unique_natural_key")))
+    refs = [d.fact_column for d in DIMENSIONS]
+    per_value = (
+        tables[FACT_TABLE]
+        .groupingSets([[F.col(c)] for c in refs], *refs)
+        .agg(F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"_g_{c}") for c in refs])
     )
-    for table, column, width in TEXT_WIDTHS:
-        add(table, f"length_{column}", count_where(tables[table], F.length(column) > width))
+    for dim in DIMENSIONS:
+        c = dim.fact_column
+        values = per_value.where((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull()).select(c, "n")
+        ids = tables[dim.table].select(F.col(dim.id_column).alias(c))
+        dangling = values.join(ids, c, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"fk_{c}"))
+        parts.append(rows_of(FACT_TABLE, dangling))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
