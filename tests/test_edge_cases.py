@@ -47,7 +47,7 @@ def edge_raw(spark, tmp_path_factory):
 
 
 def raw_rows(spark, rows):
-    """Raw records from tuples of the eleven field texts."""
+    """Made-up raw records for the test, from tuples of the eleven field texts."""
     full = [tuple(r) + ("made-up.csv", LANDED) for r in rows]
     return spark.createDataFrame(full, RAW_SCHEMA)
 
