@@ -577,3 +577,45 @@ FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
 WHERE d.full_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def profiles_first_seen(star: Star) -> DataFrame:
+    """Customer profiles by the calendar month of their first dated fact row,
+    with the running total of profiles seen so far. Profiles whose fact rows
+    all lack a date are left out."""
+    pairs = star.fact.where(F.col("customer_profile_id").isNotNull() & F.col("date_id").isNotNull()).select(
+        "customer_profile_id", "date_id"
+    )
+    dated = pairs.join(star.dim_date.select("date_id", "full_date"), "date_id").where(F.col("full_date").isNotNull())
+    first = dated.groupBy("customer_profile_id").agg(F.min("full_date").alias("first_seen"))
+    per_month = first.groupBy(
+        F.year("first_seen").alias("year"), F.month("first_seen").alias("month")
+    ).agg(F.count(F.lit(1)).alias("new_profiles"))
+    # The running total runs over one row per month.
+    running = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select(
+        "year",
+        "month",
+        "new_profiles",
+        F.sum("new_profiles").over(running).cast("bigint").alias("profiles_so_far"),
+    )
+
+
+def new_profiles_by_month(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Customer profiles first seen per month in the stored star, with the running total."""
+    return profiles_first_seen(read_star(spark, star_folder))
+
+
+PROFILES_FIRST_SEEN_SQL = """
+WITH first AS (
+  SELECT f.customer_profile_id, min(d.full_date) AS first_seen
+  FROM fact_customer_spending f JOIN dim_date d ON f.date_id = d.date_id
+  WHERE f.customer_profile_id IS NOT NULL AND d.full_date IS NOT NULL
+  GROUP BY f.customer_profile_id),
+m AS (SELECT CAST(year(first_seen) AS INTEGER) AS year, CAST(month(first_seen) AS INTEGER) AS month,
+             CAST(count(*) AS BIGINT) AS new_profiles FROM first GROUP BY 1, 2)
+SELECT year, month, new_profiles,
+       CAST(sum(new_profiles) OVER (ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+       AS profiles_so_far
+FROM m
+"""

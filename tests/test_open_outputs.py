@@ -125,3 +125,27 @@ def test_monthly_forecast_shape(spark, folder):
         assert months == 1
     for r in rows:
         assert r["lower"] <= r["forecast"] <= r["upper"]
+
+
+def test_delivery_lag_quantiles_within_rank_error(spark, folder, con):
+    from spendmart.plans import quality
+    from spendmart.plans.sql_text import parsed_ts
+
+    lags = {}
+    for f, lag in con.execute(
+        f"SELECT source_file, date_diff('second', {parsed_ts('Transaction_date')}, landed_at) / 86400.0 "
+        "FROM spend_raw"
+    ).fetchall():
+        if lag is not None:
+            lags.setdefault(f, []).append(lag)
+    rows = quality.delivery_lag_distribution(spark, folder).collect()
+    assert {r["source_file"] for r in rows} == set(lags)
+    for r in rows:
+        values = sorted(lags[r["source_file"]])
+        n = len(values)
+        assert r["dated_rows"] == n
+        assert math.isclose(r["max_lag_days"], values[-1], rel_tol=1e-12)
+        for p, col in zip(quality.LAG_PROBABILITIES, ["p50_lag_days", "p90_lag_days", "p99_lag_days"]):
+            lo, hi = positions(values, r[col])
+            assert lo <= hi
+            assert lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1

@@ -20,6 +20,7 @@ CASES = [
     (q.state_rank_by_year, q.TOP_STATES_PER_YEAR_SQL),
     (q.monthly_yoy_growth, q.SAME_MONTH_GROWTH_SQL),
     (q.weekday_hour_spend, q.SPEND_BY_WEEKDAY_HOUR_SQL),
+    (q.new_profiles_by_month, q.PROFILES_FIRST_SEEN_SQL),
 ]
 
 
