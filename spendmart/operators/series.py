@@ -37,6 +37,7 @@ def fill_months(totals: DataFrame, zero=0.0) -> DataFrame:
 def month_index(series: DataFrame) -> DataFrame:
     """Add ``x``: months since the first month of the series (0, 1, 2, ...)."""
     months = F.year("month_start") * 12 + F.month("month_start")
+    # One window over the whole series: one row per calendar month.
     first = F.min(months).over(Window.partitionBy())
     return series.withColumn("x", (months - first).cast("bigint"))
 

@@ -360,3 +360,22 @@ def test_repeated_natural_keys_in_stored_star_resolve_to_one_member(spark, tmp_p
     assert facts[21]["location_id"] == 3 and facts[22]["location_id"] == 7
     assert facts[21]["customer_profile_id"] == 5 == facts[22]["customer_profile_id"]
     assert wh.table("dim_location").count() == 3
+
+
+def test_csv_landing_keeps_malformed_lines(spark, tmp_path):
+    from spendmart.plans.raw_profiling import land_bronze
+
+    # Made-up delivery: one good line and one with an extra field.
+    header = ",".join(RAW_FIELDS)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "d1.csv").write_text(
+        header
+        + "\n1,2020-01-01 00:00:00,Male,30,Single,Ohio,Gold,employed,Card,1,10\n"
+        + "2,2020-01-01 00:00:00,Male,30,Single,Ohio,Gold,employed,Card,1,10,extra\n"
+    )
+    bronze = land_bronze(spark, str(landing), str(tmp_path / "bronze"), fmt="csv")
+    rows = {r["Transaction_ID"]: r for r in bronze.collect()}
+    assert set(rows) == {"1", "2"}
+    assert rows["1"]["_corrupt_record"] is None and rows["2"]["_corrupt_record"] is not None
+    assert rows["1"]["source_file"].endswith("d1.csv")
