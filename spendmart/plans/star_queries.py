@@ -619,3 +619,45 @@ SELECT year, month, new_profiles,
        AS profiles_so_far
 FROM m
 """
+
+
+def payment_share_by_state(star: Star) -> DataFrame:
+    """Each payment method's share of the state's total spend, in percent
+    (rounded to two places, halves away from zero); state and payment texts
+    compared exactly, null members forming their own groups."""
+    fact = star.fact.where(F.col("location_id").isNotNull() & F.col("payment_id").isNotNull())
+    pairs = fact.groupBy("location_id", "payment_id").agg(F.sum("amount_spent").alias("total"))
+    joined = pairs.join(star.dim_location.select("location_id", "state_name"), "location_id").join(
+        star.dim_payment.select("payment_id", "payment_method"), "payment_id"
+    )
+    cells = joined.groupBy("state_name", "payment_method").agg(F.sum("total").alias("total"))
+    # One window partition per state: bounded by the number of payment methods.
+    state_total = F.sum("total").over(Window.partitionBy("state_name"))
+    share = F.when(
+        state_total != 0,
+        F.round(F.col("total").cast("decimal(24,2)") * F.lit(100) / state_total.cast("decimal(24,2)"), 2),
+    ).cast("decimal(10,2)")
+    return cells.select(
+        "state_name", "payment_method", F.col("total").cast("decimal(38,2)").alias("total_spent"), share.alias("share_pct")
+    )
+
+
+def payment_mix_by_state(spark: SparkSession, star_folder: str) -> DataFrame:
+    """Each payment method's share of spend within each state of the stored star."""
+    return payment_share_by_state(read_star(spark, star_folder))
+
+
+PAYMENT_SHARE_BY_STATE_SQL = """
+WITH cells AS (
+  SELECT l.state_name, p.payment_method, sum(f.amount_spent) AS total
+  FROM fact_customer_spending f
+  JOIN dim_location l ON f.location_id = l.location_id
+  JOIN dim_payment p ON f.payment_id = p.payment_id
+  GROUP BY l.state_name, p.payment_method)
+SELECT state_name, payment_method, CAST(total AS DECIMAL(38,2)) AS total_spent,
+       CASE WHEN sum(total) OVER (PARTITION BY state_name) <> 0
+            THEN CAST(round(CAST(total AS DECIMAL(24,2)) * 100
+                            / CAST(sum(total) OVER (PARTITION BY state_name) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2))
+       END AS share_pct
+FROM cells
+"""
