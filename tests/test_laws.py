@@ -150,3 +150,35 @@ def test_surrogate_ids_unique_and_independent_of_partitioning(spark):
     assert first == second
     assert len(set(first.values())) == len(first)
     assert min(first.values()) >= 100
+
+
+def test_stratified_sample_exact_with_a_hot_stratum(spark):
+    from spendmart.operators.sampling import stratified_sample
+
+    # Made-up rows: one stratum holds most rows, some rows repeat exactly.
+    rows = [("hot", i % 50) for i in range(30000)] + [("small", i) for i in range(7)] + [(None, 1)] * 150
+    df = spark.createDataFrame(rows, "stratum string, v int")
+    for width in (6.0, 0.001):
+        sample = stratified_sample(df, "stratum", 0.01, seed=5, width=width).collect()
+        sizes = {}
+        for r in sample:
+            sizes[r["stratum"]] = sizes.get(r["stratum"], 0) + 1
+        assert sizes == {"hot": 300, "small": 1, None: 2}
+        source = {}
+        for r in rows:
+            source[r] = source.get(r, 0) + 1
+        drawn = {}
+        for r in sample:
+            drawn[tuple(r)] = drawn.get(tuple(r), 0) + 1
+        assert all(drawn[k] <= source[k] for k in drawn)
+
+
+def test_exact_quantiles_with_a_value_in_a_third_of_rows(spark):
+    rng = random.Random(3)
+    values = [42.0] * 5000 + [rng.uniform(-1000, 1000) for _ in range(10000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.05, 0.3, 0.5, 0.7, 0.95]
+    _, got = exact_quantiles(df, "x", probs)
+    want = np.quantile(np.array(values), probs, method="linear")
+    for g, w in zip(got, want):
+        assert math.isclose(g, w, rel_tol=1e-12, abs_tol=1e-12)
