@@ -2,6 +2,8 @@
 rules: duplicates before and after cleaning, a half-way median, missing
 tokens, band edges, a half cent, unparsable dates, null members."""
 
+import contextlib
+import io
 import os
 from datetime import date, datetime
 from decimal import Decimal
@@ -379,3 +381,37 @@ def test_csv_landing_keeps_malformed_lines(spark, tmp_path):
     assert set(rows) == {"1", "2"}
     assert rows["1"]["_corrupt_record"] is None and rows["2"]["_corrupt_record"] is not None
     assert rows["1"]["source_file"].endswith("d1.csv")
+
+
+def test_load_and_queries_without_broadcast_joins(spark, edge_raw):
+    """The plans used when no side is small enough to broadcast (sort-merge
+    joins on the null-safe keys) give the same star and answers."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        wh = loaded_star(spark, build_silver(edge_raw))
+        star = wh.star()
+        plan = io_plan(star_queries.spend_by_month(star))
+        assert "BroadcastHashJoin" not in plan
+        q1 = [(r[0], r[1]) for r in star_queries.avg_spend_by_segment(star).collect()]
+        q4 = [tuple(r) for r in star_queries.spend_by_month(star).collect()]
+        total = wide_view(star).agg(F.sum("amount_spent")).first()[0]
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert q1 == [(None, Decimal("40.00")), ("Gold", Decimal("30.34")), ("Basic", Decimal("21.67")), ("unknown", Decimal("20.00"))]
+    assert q4 == [(2020, 1, Decimal("30.00")), (2020, 3, Decimal("71.01")), (2020, 4, Decimal("55.00")), (None, None, Decimal("60.00"))]
+    assert total == Decimal("216.01")
+
+
+def io_plan(df) -> str:
+    """The physical plan Spark prints for ``df``."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
