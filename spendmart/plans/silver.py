@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
 from spendmart.operators.cleaning import clean, raw_age_median
@@ -68,8 +69,16 @@ def silver_location(spark: SparkSession, raw_folder: str, profile: CleaningProfi
 
 
 def silver_table(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Silver for the raw table in ``raw_folder`` (see :func:`silver_location`)."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(silver_location(spark, raw_folder, profile))
+    """Silver for the raw table in ``raw_folder`` (see :func:`silver_location`);
+    rebuilt if the written table has gone."""
+    path = silver_location(spark, raw_folder, profile)
+    try:
+        return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        _written.pop((application_id(spark), raw_folder, profile.name), None)
+        return spark.read.schema(SILVER_SCHEMA).parquet(silver_location(spark, raw_folder, profile))
 
 
 def silver_build(spark: SparkSession, raw_folder: str) -> DataFrame:
