@@ -49,6 +49,7 @@ def read_delivered_csv(spark: SparkSession, path: str, landed_at=None) -> DataFr
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        # An unquoted empty field is null, a quoted one ("") empty text.
         .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
