@@ -81,14 +81,17 @@ def repeated_windows(rows: DataFrame) -> DataFrame:
     """Runs of windows (place, row_hash, first, size) that also occur at a smaller
     ``place``, for rows (place, row_hash, text)."""
     anchored = rows.mapInArrow(_anchored, ANCHORED)
-    shared = anchored.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high")).where("low < high").select("anchor")
+    # The grouped sides of the joins are stored: Spark can only split a common
+    # anchor's rows over tasks if no grouping by anchor shares the join's stage.
+    ends = anchored.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    shared = stored(ends.where("low < high").select("anchor"), "passages-shared")
     live = stored(anchored.join(shared, "anchor", "left_semi"), "passages-anchored")
     owners = stored(live.groupBy("anchor", "kind").agg(F.min("place").alias("owner")), "passages-owners")
     sized = live.select("anchor", "kind", "place", "row_hash", "first", F.size("windows").alias("size"))
     alike = sized.join(owners, ["anchor", "kind"]).where("owner < place").select("place", "row_hash", "first", "size")
-    mixed = owners.groupBy("anchor").count().where("count > 1").select("anchor")
+    mixed = stored(owners.groupBy("anchor").count().where("count > 1").select("anchor"), "passages-mixed")
     single = live.join(mixed, "anchor", "left_semi").select("place", "row_hash", "anchor", "first", F.posexplode("windows").alias("offset", "window"))
-    lowest = single.groupBy("anchor", "window").agg(F.min("place").alias("owner"))
+    lowest = stored(single.groupBy("anchor", "window").agg(F.min("place").alias("owner")), "passages-windows")
     apart = single.join(lowest, ["anchor", "window"]).where("owner < place")
     return alike.union(apart.select("place", "row_hash", (F.col("first") + F.col("offset")).alias("first"), F.lit(1).alias("size")))
 
