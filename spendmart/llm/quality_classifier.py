@@ -6,14 +6,15 @@ share among good and among bad texts, and a linear model with hinge loss is fitt
 these weights by dual coordinate descent. The score is the model's margin put
 between 0 and 1.
 
-The model is fitted on the driver to at most ``MAX_LABELLED`` labelled texts, a
-fixed draw by their ids. Scoring streams over whole texts, one at a time."""
+The model is fitted in one task to at most ``MAX_LABELLED`` labelled texts, a fixed
+draw by their ids. Scoring streams over whole texts, one at a time."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,13 +81,20 @@ def fit_model(examples: list[np.ndarray], good: np.ndarray, seed: int = 0) -> Qu
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
     """Fit to ``docs`` (doc_id, text) by ``labels`` (doc_id, quality). Labels
-    without a document or a value are passed over."""
+    without a document or a value are passed over. Without any labels, all texts
+    score a half."""
     # At most max_labelled rows, so they can be broadcast.
     drawn = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
     chosen = docs.join(F.broadcast(drawn), "doc_id").limit(2 * max_labelled)
-    rows = chosen.select("doc_id", per_text(features, "array<int>")("text").alias("found"), "quality").toPandas()
-    rows = rows.sort_values(["doc_id", "quality"], kind="stable")
-    return fit_model(list(rows["found"]), rows["quality"].to_numpy(dtype=int) == 1)
+    examples = chosen.select("doc_id", per_text(features, "array<int>")("text").alias("found"), "quality")
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "quality"], kind="stable")
+        model = fit_model(list(rows["found"]), rows["quality"].to_numpy(dtype=int) == 1)
+        return pd.DataFrame({"weights": [model.weights], "bias": [model.bias]})
+
+    fitted = examples.groupBy(F.lit(0)).applyInPandas(fit, "weights array<double>, bias double").first()
+    return QualityModel(np.array(fitted["weights"]), fitted["bias"]) if fitted else QualityModel(np.zeros(PLACES), 0.0)
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
