@@ -93,7 +93,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
         model = fit_model(list(rows["found"]), rows["quality"].to_numpy(dtype=int) == 1)
         return pd.DataFrame({"weights": [model.weights], "bias": [model.bias]})
 
-    fitted = examples.groupBy(F.lit(0)).applyInPandas(fit, "weights array<double>, bias double").first()
+    fitted = examples.groupBy().applyInPandas(fit, "weights array<double>, bias double").first()
     return QualityModel(np.array(fitted["weights"]), fitted["bias"]) if fitted else QualityModel(np.zeros(PLACES), 0.0)
 
 
