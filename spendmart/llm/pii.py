@@ -73,8 +73,11 @@ def _account(text: str, at: int) -> tuple[int, int] | None:
     if (found := CUED.match(text, at)) is None:
         return None
     start = found.start(1)
-    if (iban := IBAN.match(text, start)) and _is_iban(iban.group()):
-        return iban.span()
+    iban = found.group() if (found := IBAN.match(text, start)) else ""
+    while len(iban) >= 15:
+        if _is_iban(iban):
+            return start, start + len(iban)
+        iban = iban.rpartition(" ")[0]  # the words behind it may not belong to it
     word = CUED_WORD.match(text, start)
     return word.span() if word and sum(c.isdigit() for c in word.group()) >= 2 else None
 
