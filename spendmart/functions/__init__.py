@@ -5,7 +5,6 @@ from spendmart.functions.parsing import (
     parse_integer,
     parse_number,
     parse_timestamp,
-    round_money,
     to_cents,
 )
 from spendmart.functions.text import collapse_spaces, is_missing, normalize_text, null_if_missing
@@ -20,6 +19,5 @@ __all__ = [
     "parse_integer",
     "parse_number",
     "parse_timestamp",
-    "round_money",
     "to_cents",
 ]

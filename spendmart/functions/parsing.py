@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendmart.functions.text import null_if_missing
-from spendmart.model import AMOUNT_LIMIT, TIMESTAMP_PATTERN
+from spendmart.model import AMOUNT_LIMIT, INTEGER_PATTERN, NUMBER_PATTERN, TIMESTAMP_PATTERN
 
 
 def _col(c: Column | str) -> Column:
@@ -25,9 +25,10 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def _parse_or_fail(c: Column | str, dtype: str) -> Column:
+def _parse_or_fail(c: Column | str, dtype: str, shape: str) -> Column:
+    # A cast alone also takes texts such as Infinity, 12.5d and 0x1p3.
     text = null_if_missing(c)
-    parsed = text.try_cast(dtype)
+    parsed = F.when(text.rlike(shape), text.try_cast(dtype))
     failure = F.raise_error(F.concat(F.lit(f"not a {dtype} number: "), text))
     return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 
@@ -35,13 +36,13 @@ def _parse_or_fail(c: Column | str, dtype: str) -> Column:
 def parse_integer(c: Column | str) -> Column:
     """Integer text to bigint; missing tokens give null and any other
     non-integer text fails the query, whatever the session's ANSI setting."""
-    return _parse_or_fail(c, "bigint")
+    return _parse_or_fail(c, "bigint", INTEGER_PATTERN)
 
 
 def parse_number(c: Column | str) -> Column:
     """Decimal or scientific number text to double; missing tokens give null
     and any other non-numeric text fails the query."""
-    return _parse_or_fail(c, "double")
+    return _parse_or_fail(c, "double", NUMBER_PATTERN)
 
 
 def to_cents(amount: Column | str) -> Column:
@@ -49,15 +50,10 @@ def to_cents(amount: Column | str) -> Column:
 
     The half is judged on the amount written with 15 significant digits and
     rounds away from zero, so 1.005 gives 1.01 and -0.125 gives -0.13.
-    Amounts of 10^12 or more in absolute value do not fit ``decimal(14,2)``
+    Amounts that round to 10^12 or more in absolute value do not fit ``decimal(14,2)``
     and give null here; the load's constraint check rejects them.
     """
     a = _col(amount)
     fifteen_digits = F.format_string("%.14e", a).cast("decimal(38,16)")
-    cents = F.round(fifteen_digits, 2).cast("decimal(14,2)")
+    cents = F.round(fifteen_digits, 2).try_cast("decimal(14,2)")
     return F.when(F.abs(a) < F.lit(float(AMOUNT_LIMIT)), cents)
-
-
-def round_money(c: Column | str) -> Column:
-    """Round an exact decimal to cents, halves away from zero."""
-    return F.round(_col(c), 2)

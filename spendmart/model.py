@@ -110,7 +110,11 @@ MISSING_TOKENS = [
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
 # The only accepted transaction-date shape: YYYY-MM-DD HH:MM:SS.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+# Shapes of number texts: an integer, and a decimal with or without exponent.
+INTEGER_PATTERN = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 
 # Age bands: left-closed edges and their labels; ages outside [15, 79) get none.
 AGE_BAND_EDGES = [15, 25, 35, 45, 55, 65, 79]
