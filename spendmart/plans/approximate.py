@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendmart.functions.bands import age_group
 from spendmart.operators.sampling import stratified_sample
-from spendmart.plans.silver import silver_build
+from spendmart.plans.silver import silver_table
 from spendmart.sources.raw import read_spend_raw, typed_scan
 
 QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -35,7 +35,7 @@ def approximate_quantiles(df: DataFrame, column: str, probabilities, accuracy: i
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of silver amounts (rank error 1/10000 of rows)."""
-    return approximate_quantiles(silver_build(spark, folder), "amount_spent", QUANTILE_PROBABILITIES)
+    return approximate_quantiles(silver_table(spark, folder), "amount_spent", QUANTILE_PROBABILITIES)
 
 
 def approx_median_age(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,13 +49,13 @@ def approx_median_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct silver timestamps (sizes the date dimension)."""
-    silver = silver_build(spark, folder)
+    silver = silver_table(spark, folder)
     return silver.agg(F.approx_count_distinct("transaction_date", DISTINCT_RSD).alias("estimate"))
 
 
 def approx_distinct_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct customer profiles in silver (nulls are values)."""
-    silver = silver_build(spark, folder)
+    silver = silver_table(spark, folder)
     profile = F.struct(
         "gender", "age", age_group("age").alias("age_group"), "marital_status", "employee_status", "referral"
     )
@@ -80,7 +80,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, candidate_share: flo
 
 def approx_top_states(spark: SparkSession, folder: str) -> DataFrame:
     """States holding at least 5% of silver rows, with their row counts."""
-    silver = silver_build(spark, folder)
+    silver = silver_table(spark, folder)
     return heavy_hitters(silver, "state_name", 0.05, 0.04).select("state_name", "est_rows")
 
 
@@ -90,4 +90,4 @@ SAMPLE_SEED = 20240101
 
 def stratified_sample_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% random sample of silver rows within each state, exact per-state sizes."""
-    return stratified_sample(silver_build(spark, folder), "state_name", SAMPLE_FRACTION, SAMPLE_SEED)
+    return stratified_sample(silver_table(spark, folder), "state_name", SAMPLE_FRACTION, SAMPLE_SEED)

@@ -29,7 +29,7 @@ from spendmart.plans.gold import (
     wide_view,
 )
 from spendmart.plans.raw_profiling import bronze_land
-from spendmart.plans.silver import run_silver, silver_build, silver_table
+from spendmart.plans.silver import run_silver, silver_table
 from spendmart.plans.sql_text import (
     FACT_ROWS_SQL,
     LOADED_WIDE_SQL,
@@ -113,7 +113,7 @@ def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_into(spark: SparkSession, folder: str, base: str | None, profile=None) -> Warehouse:
     wh = Warehouse.create(spark, new_work_dir(spark, "gold"), base=base)
-    silver = silver_table(spark, folder, profile) if profile else silver_build(spark, folder)
+    silver = silver_table(spark, folder, profile) if profile else silver_table(spark, folder)
     GoldLoad(wh, silver).run()
     return wh
 

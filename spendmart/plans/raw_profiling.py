@@ -14,7 +14,7 @@ from spendmart.functions.parsing import parse_number, parse_timestamp, to_cents
 from spendmart.functions.text import is_missing, normalize_text, null_if_missing
 from spendmart.model import RAW_SCHEMA
 from spendmart.operators.cleaning import raw_age_median
-from spendmart.plans.silver import silver_build
+from spendmart.plans.silver import silver_table
 from spendmart.plans.sql_text import (
     TYPED_RAW_SQL,
     age_band,
@@ -98,7 +98,7 @@ def age_median_fill(spark: SparkSession, raw_folder: str) -> DataFrame:
 
 def age_bands(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Each distinct silver age with its band and number of silver rows."""
-    silver = silver_build(spark, raw_folder)
+    silver = silver_table(spark, raw_folder)
     return (
         silver.groupBy("age")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -111,7 +111,7 @@ def money_cast(spark: SparkSession, raw_folder: str) -> DataFrame:
     raw = read_spend_raw(spark, raw_folder)
     texts = raw.select(null_if_missing("Amount_spent").alias("amount_text"))
     distinct = texts.where(F.col("amount_text").isNotNull()).distinct()
-    amount = F.col("amount_text").cast("double")
+    amount = parse_number("amount_text")
     return distinct.select("amount_text", amount.alias("amount"), to_cents(amount).alias("amount_cents"))
 
 
@@ -194,7 +194,7 @@ def bronze_land(spark: SparkSession, raw_folder: str) -> DataFrame:
 def table_shape(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Row count, column count and column names of bronze and of silver."""
     bronze = bronze_land(spark, raw_folder)
-    silver = silver_build(spark, raw_folder)
+    silver = silver_table(spark, raw_folder)
 
     def shape(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("row_count")).select(

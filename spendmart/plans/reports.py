@@ -25,7 +25,7 @@ from spendmart.operators.series import (
     trend_forecast,
 )
 from spendmart.plans.gold import fact_rows
-from spendmart.plans.silver import silver_build
+from spendmart.plans.silver import silver_table
 from spendmart.plans.sql_text import age_band, over_silver
 from spendmart.session import literal_table, new_work_dir, run_concurrently
 from spendmart.sources.warehouse import read_star
@@ -185,7 +185,7 @@ def write_reports(silver: DataFrame, folder: str) -> DataFrame:
 
 def _report_job(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        table = REPORTS[name](silver_build(spark, folder))
+        table = REPORTS[name](silver_table(spark, folder))
         return write_report(table, f"{new_work_dir(spark, 'report')}/{name}")
 
     job.__name__ = name
@@ -203,7 +203,7 @@ top_states_report = _report_job("top_states_report")
 
 def exploratory_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All six report tables from one silver; one row per report written."""
-    return write_reports(silver_build(spark, folder), f"{new_work_dir(spark, 'reports')}")
+    return write_reports(silver_table(spark, folder), f"{new_work_dir(spark, 'reports')}")
 
 
 def monthly_series(silver: DataFrame) -> DataFrame:
@@ -214,12 +214,12 @@ def monthly_series(silver: DataFrame) -> DataFrame:
 
 def monthly_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares linear trend of the gap-filled monthly spend series."""
-    return linear_fit(monthly_series(silver_build(spark, folder)))
+    return linear_fit(monthly_series(silver_table(spark, folder)))
 
 
 def monthly_spend_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Three-month trailing average of the gap-filled monthly series."""
-    series = monthly_resample_table(silver_build(spark, folder))
+    series = monthly_resample_table(silver_table(spark, folder))
     return trailing_mean(series, "month_end", "total_amount", 3).orderBy("month_end")
 
 
@@ -231,10 +231,11 @@ def star_monthly_after_load(spark: SparkSession, folder: str) -> DataFrame:
     fact rows by month, plus incoming silver rows whose transaction id is not
     stored yet (in cents, as the load would write them)."""
     star = read_star(spark, folder)
-    stored = star.fact.join(star.dim_date.select("date_id", "full_date"), "date_id").select(
+    by_date = star.fact.groupBy("date_id").agg(F.sum("amount_spent").alias("amount_spent"))
+    stored = by_date.join(star.dim_date.select("date_id", "full_date"), "date_id").select(
         F.col("full_date").alias("ts"), "amount_spent"
     )
-    rows = fact_rows(silver_build(spark, folder))
+    rows = fact_rows(silver_table(spark, folder))
     incoming = rows.join(star.fact.select("transaction_id"), "transaction_id", "left_anti").select(
         F.col("full_date").alias("ts"), "amount_spent"
     )

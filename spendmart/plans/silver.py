@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
 from spendmart.operators.cleaning import clean, raw_age_median
 from spendmart.plans.sql_text import SILVER_EXTENDED_ROWS_SQL, SILVER_ROWS_SQL
 from spendmart.session import application_id, new_work_dir
-from spendmart.sources.raw import read_spend_raw, typed_scan
+from spendmart.sources.raw import read_spend_raw, typed_scan, whole_records
 
 log = logging.getLogger("spendmart.silver")
 
-# Silver tables written in this process, by (application, raw folder, profile).
-_written: dict[tuple[str, str, str], str] = {}
+# Silver tables written in this process, by (application, raw folder, profile):
+# the state of the raw files they were built from, and where they are.
+_written: dict[tuple[str, str, str], tuple[Row, str]] = {}
 
 
 class MissingAgesError(ValueError):
@@ -32,9 +34,9 @@ def build_silver(raw: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) ->
     """Lazy silver rows from raw records (lineage columns are ignored).
 
     Runs one job to take the exact median of the raw ages; fails when no age
-    is present.
+    is present, or when a delivered CSV line can't be split into its fields.
     """
-    typed = typed_scan(raw)
+    typed = typed_scan(whole_records(raw))
     present, median = raw_age_median(typed)
     if present == 0:
         raise MissingAgesError("silver: no age is present to take a median")
@@ -56,15 +58,26 @@ def run_silver(spark: SparkSession, raw: DataFrame, path: str, profile: Cleaning
     return written
 
 
-def silver_location(spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE) -> str:
-    """Folder of the silver table for the raw table in ``raw_folder``, built
-    once per application and profile into the session's work folder."""
-    key = (application_id(spark), raw_folder, profile.name)
-    path = _written.get(key)
-    if path is None:
+def raw_state(spark: SparkSession, raw_folder: str) -> Row:
+    """Summary of the raw table's files: it changes when a file is added, taken
+    away or replaced. Reads no column of the table."""
+    fields = ("file_path", "file_size", "file_modification_time")
+    files = read_spend_raw(spark, raw_folder).groupBy(*[F.col(f"_metadata.{f}").alias(f) for f in fields]).count()
+    return files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+
+
+def silver_location(
+    spark: SparkSession, raw_folder: str, profile: CleaningProfile = DEFAULT_PROFILE, rebuild: bool = False
+) -> str:
+    """Folder of the silver table for the raw table in ``raw_folder``. A table
+    built earlier in this application is used again while the raw files are the
+    same, unless ``rebuild`` is set."""
+    key, state = (application_id(spark), raw_folder, profile.name), raw_state(spark, raw_folder)
+    built_from, path = _written.get(key, (None, ""))
+    if rebuild or built_from != state:
         path = f"{new_work_dir(spark, 'silver-' + profile.name)}/silver"
         run_silver(spark, read_spend_raw(spark, raw_folder), path, profile)
-        _written[key] = path
+        _written[key] = (state, path)
     return path
 
 
@@ -82,14 +95,14 @@ def silver_table(spark: SparkSession, raw_folder: str, profile: CleaningProfile
 
 
 def silver_build(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """Silver under the default cleaning profile."""
-    return silver_table(spark, raw_folder, DEFAULT_PROFILE)
+    """Silver under the default cleaning profile, built anew."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_location(spark, raw_folder, DEFAULT_PROFILE, rebuild=True))
 
 
 def silver_build_extended(spark: SparkSession, raw_folder: str) -> DataFrame:
     """Silver under the extended profile: normalised text, more ``unknown``
-    fills and no rows without a valid date."""
-    return silver_table(spark, raw_folder, EXTENDED_PROFILE)
+    fills and no rows without a valid date; built anew."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(silver_location(spark, raw_folder, EXTENDED_PROFILE, rebuild=True))
 
 
 # DuckDB SQL for the silver rows under each profile.

@@ -30,12 +30,14 @@ def read_spend_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "spend_raw", RAW_SCHEMA)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, landed_at=None) -> DataFrame:
+def read_delivered_csv(spark: SparkSession, path: str, landed_at=None, multi_line: bool = False) -> DataFrame:
     """Read delivered CSV files as text, the schema declared, never inferred.
 
     Quoted fields may contain doubled quotes. A line with the wrong number of
     fields is kept (PERMISSIVE) with its raw text in ``_corrupt_record`` so it
     can be quarantined; a short line is padded with nulls by the reader.
+    Set ``multi_line`` for files with line breaks inside quoted fields; such
+    files can't be split over tasks, so it is off by default.
     ``source_file`` is the delivering file; ``landed_at`` is the given arrival
     time or the file's modification time.
     """
@@ -52,6 +54,7 @@ def read_delivered_csv(spark: SparkSession, path: str, landed_at=None) -> DataFr
         # An unquoted empty field is null, a quoted one ("") empty text.
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", multi_line)
         .csv(path)
     )
     arrival = (
@@ -67,6 +70,18 @@ def read_delivered_csv(spark: SparkSession, path: str, landed_at=None) -> DataFr
     )
 
 
+def whole_records(raw: DataFrame) -> DataFrame:
+    """``raw``, failing at a delivered line that has more fields than columns or
+    a quote that the line doesn't close: its values stand in wrong columns."""
+    if CORRUPT_COLUMN not in raw.columns:
+        return raw
+    line = F.col(CORRUPT_COLUMN)
+    outside_quotes = F.regexp_replace(line, '"[^"]*"', "")
+    broken = F.contains(outside_quotes, F.lit('"')) | (F.regexp_count(outside_quotes, F.lit(",")) >= len(RAW_FIELDS))
+    failure = F.raise_error(F.concat(F.lit("a delivered line can't be split into its fields: "), line)).cast("boolean")
+    return raw.where(F.when(line.isNotNull() & broken, failure).otherwise(True))
+
+
 def typed_scan(raw: DataFrame) -> DataFrame:
     """Typed view of raw records: missing tokens become null, the id becomes
     bigint and age, referral and amount become doubles.
