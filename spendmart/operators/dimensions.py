@@ -36,7 +36,16 @@ def _and_all(conds):
 def unseen_members(candidates: DataFrame, stored: DataFrame, keys) -> DataFrame:
     """Candidates whose natural key no stored row has (nulls equal)."""
     cond = null_safe_condition("cand", "stored", keys)
-    return candidates.alias("cand").join(stored.select(*keys).alias("stored"), cond, "left_anti")
+    return candidates.alias("cand").join(with_keys_of(stored.select(*keys), candidates, keys).alias("stored"), cond, "left_anti")
+
+
+def with_keys_of(stored: DataFrame, rows: DataFrame, keys) -> DataFrame:
+    """The stored rows that have a key of ``rows`` (nulls equal).
+
+    Spark can broadcast ``rows`` here if they are few. The stored side of an anti
+    join or of a grouping can't shrink that way, so it is reduced first: a small
+    delivery then doesn't shuffle the whole table."""
+    return stored.alias("stored").join(rows.select(*keys).alias("rows"), null_safe_condition("stored", "rows", keys), "left_semi")
 
 
 def next_id(stored: DataFrame, id_column: str) -> int:

@@ -42,7 +42,7 @@ from spendmart.model import (
     TEXT_WIDTHS,
     Dimension,
 )
-from spendmart.operators.dimensions import lookup_ids, new_members_with_ids
+from spendmart.operators.dimensions import lookup_ids, new_members_with_ids, with_keys_of
 from spendmart.session import run_concurrently
 from spendmart.sources.warehouse import Star, Warehouse
 
@@ -160,8 +160,8 @@ class GoldLoad:
         resolved = rows
         for dim in DIMENSIONS:
             known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table))
-            resolved = lookup_ids(resolved, known, dim)
-        stored_ids = self.warehouse.table(FACT_TABLE).select("transaction_id")
+            resolved = lookup_ids(resolved, with_keys_of(known, rows, dim.natural_key), dim)
+        stored_ids = with_keys_of(self.warehouse.table(FACT_TABLE).select("transaction_id"), rows, ["transaction_id"])
         new_facts = resolved.join(stored_ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
         new_facts.write.mode("overwrite").parquet(f"{self.stage_root}/{FACT_TABLE}")
         self.staged = True
@@ -264,10 +264,9 @@ def constraint_report(star: Star) -> DataFrame:
     zero counts included. Nulls never violate uniqueness, reference or width
     rules.
 
-    Per table, the null-id and text-width counts come from one aggregate; the
-    fact's five references are counted per value in one grouping-sets pass,
-    and those per-value counts (not fact rows) are anti-joined with each
-    dimension's ids."""
+    Per table, the null-id and text-width counts come from one aggregate. Each of
+    the fact's references is counted per value, and those counts (not fact rows)
+    are anti-joined with the dimension's ids."""
     tables = {name: star.table(name) for name in GOLD_TABLES}
     id_of = {d.table: d.id_column for d in DIMENSIONS}
     id_of[FACT_TABLE] = "transaction_id"
@@ -299,15 +298,9 @@ def constraint_report(star: Star) -> DataFrame:
         parts.append(rows_of(name, shared(df, pk, "pk_duplicate")))
     for dim in (DIM_DATE, DIM_LOCATION, DIM_PAYMENT, DIM_SEGMENT):
         parts.append(rows_of(dim.table, shared(tables[dim.table], dim.natural_key[0], "unique_natural_key")))
-    refs = [d.fact_column for d in DIMENSIONS]
-    per_value = (
-        tables[FACT_TABLE]
-        .groupingSets([[F.col(c)] for c in refs], *refs)
-        .agg(F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"_g_{c}") for c in refs])
-    )
     for dim in DIMENSIONS:
         c = dim.fact_column
-        values = per_value.where((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull()).select(c, "n")
+        values = tables[FACT_TABLE].where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n"))
         ids = tables[dim.table].select(F.col(dim.id_column).alias(c))
         dangling = values.join(ids, c, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias(f"fk_{c}"))
         parts.append(rows_of(FACT_TABLE, dangling))
@@ -341,7 +334,7 @@ def unreferenced_members(star: Star) -> DataFrame:
     parts = []
     for dim in DIMENSIONS:
         ids = star.dimension(dim.table).select(F.col(dim.id_column).alias("member_id"))
-        used = star.fact.select(F.col(dim.fact_column).alias("member_id")).where(F.col("member_id").isNotNull())
+        used = star.fact.select(F.col(dim.fact_column).alias("member_id")).where("member_id is not null").distinct()
         parts.append(
             ids.join(used, "member_id", "left_anti").select(F.lit(dim.table).alias("dimension"), "member_id")
         )
@@ -377,8 +370,3 @@ def conflicting_ids(silver: DataFrame) -> DataFrame:
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
         (F.col("fact_rows") > 1).alias("conflict"),
     )
-
-
-def new_warehouse(spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
-    """A warehouse at ``root`` (tables declared), on top of ``base`` if given."""
-    return Warehouse.create(spark, root, base)

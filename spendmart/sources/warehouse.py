@@ -98,11 +98,12 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(f"{prefix}{name}")
 
     def create_catalog_tables(self, database: str = "default") -> None:
-        """Declare the six tables in the session catalog over their folders
+        """Create the database if need be, and declare the six tables in it over their folders
         (``CREATE TABLE IF NOT EXISTS ... USING parquet LOCATION``). Only for a
         warehouse without a snapshot, whose folders hold every row."""
         if self.base is not None:
             raise ValueError("a warehouse layered over a snapshot is exposed with register_views()")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name in GOLD_TABLES:
             columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in GOLD_SCHEMAS[name].fields)
             self.spark.sql(

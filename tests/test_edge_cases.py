@@ -270,7 +270,6 @@ def test_warehouse_tables_in_spark_sql(spark, edge_raw):
     wh.register_views(prefix="edge_")
     total = spark.sql("SELECT sum(amount_spent) AS t FROM edge_fact_customer_spending").first()["t"]
     assert total == Decimal("216.01")
-    spark.sql("CREATE DATABASE IF NOT EXISTS edge_catalog")
     wh.create_catalog_tables("edge_catalog")
     joined = spark.sql(
         "SELECT s.segment, count(*) AS n FROM edge_catalog.fact_customer_spending f "
