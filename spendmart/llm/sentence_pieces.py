@@ -41,10 +41,10 @@ OWN_MARK = "\ufdd0"
 #: single character that is in no piece.
 WORDS = re.compile(rf"{SPACE}+[^{SPACE}\n{OWN_MARK}]*|[\n{OWN_MARK}]|[^{SPACE}\n{OWN_MARK}]+")
 ANYTHING = re.compile(r"(?s).+")
-#: Texts whose words are looked up together.
-BATCH = 500
+#: Texts that are encoded or decoded at a time, which bounds a task's memory.
+BATCH = 250
 #: Words a process remembers.
-REMEMBERED = 500_000
+REMEMBERED = 50_000
 #: Below the lowest score: what a character costs that is in no piece.
 UNKNOWN = 10.0
 NEVER = float("-inf")
@@ -282,8 +282,8 @@ def encoded_column(model: PieceModel):
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            parts = [model.encode_all(texts[i : i + BATCH]) for i in range(0, len(texts), BATCH)]
-            yield pd.Series([ids for part in parts for ids in part], dtype=object)
+            for i in range(0, max(1, len(texts)), BATCH):
+                yield pd.Series(model.encode_all(texts[i : i + BATCH]), dtype=object)
 
     return encoded
 
@@ -305,7 +305,8 @@ def decoded_column(model: PieceModel):
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for ids in batches:
-            yield pd.Series([None if i is None else model.decode(i) for i in ids], dtype=object)
+            for i in range(0, max(1, len(ids)), BATCH):
+                yield pd.Series([None if x is None else model.decode(x) for x in ids[i : i + BATCH]], dtype=object)
 
     return decoded
 
