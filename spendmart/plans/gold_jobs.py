@@ -46,17 +46,17 @@ from spendmart.sources.warehouse import Warehouse, read_star
 
 
 def _silver_with_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_build(spark, folder).withColumn("age_group", age_group("age"))
+    return silver_table(spark, folder).withColumn("age_group", age_group("age"))
 
 
 def fact_build(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows a load would write from silver (natural attributes, cents)."""
-    return fact_rows(silver_build(spark, folder))
+    return fact_rows(silver_table(spark, folder))
 
 
 def dim_date_members(spark: SparkSession, folder: str) -> DataFrame:
     """One date member per distinct silver timestamp, with calendar parts."""
-    return date_members(silver_build(spark, folder), "transaction_date")
+    return date_members(silver_table(spark, folder), "transaction_date")
 
 
 def dim_customer_profile_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,24 +66,24 @@ def dim_customer_profile_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_location_members(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct silver state names (null included) with their silver row counts."""
-    return members_with_rows(silver_build(spark, folder), "state_name")
+    return members_with_rows(silver_table(spark, folder), "state_name")
 
 
 def dim_payment_members(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct silver payment methods (null included) with their silver row counts."""
-    return members_with_rows(silver_build(spark, folder), "payment_method")
+    return members_with_rows(silver_table(spark, folder), "payment_method")
 
 
 def dim_segment_members(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct silver segments (null included) with their silver row counts."""
-    return members_with_rows(silver_build(spark, folder), "segment")
+    return members_with_rows(silver_table(spark, folder), "segment")
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The stored date dimension extended with silver's new timestamps; new
     members get unique ids above every stored id."""
     stored = read_star(spark, folder).dim_date
-    candidates = date_members(silver_build(spark, folder), "transaction_date")
+    candidates = date_members(silver_table(spark, folder), "transaction_date")
     fresh = new_members_with_ids(candidates, stored, DIM_DATE)
     path = f"{new_work_dir(spark, 'date-keys')}/new_members"
     fresh.write.parquet(path)
@@ -97,7 +97,7 @@ def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """Append unseen members to each stored dimension (stored rows untouched)
     and report how many were added and the rows after."""
     wh = Warehouse.create(spark, new_work_dir(spark, "dims"), base=folder)
-    rows = fact_rows(silver_build(spark, folder))
+    rows = fact_rows(silver_table(spark, folder))
     report = []
     for dim in DIMENSIONS:
         stored = wh.table(dim.table)
@@ -137,7 +137,7 @@ def gold_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def gold_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load twice with the same silver; the second run adds nothing."""
     wh = _load_into(spark, folder, folder)
-    second = GoldLoad(wh, silver_build(spark, folder)).run().rows_added()
+    second = GoldLoad(wh, silver_table(spark, folder)).run().rows_added()
     after = wh.row_counts()
     rows = [(name, int(second[name]), int(after[name])) for name in GOLD_TABLES]
     return literal_table(spark, rows, "table_name string, rows_added bigint, rows_after bigint")
@@ -149,7 +149,7 @@ def gold_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     The first attempt appends only the date and location members before it
     stops; the second attempt stages what is still missing and finishes."""
     wh = Warehouse.create(spark, new_work_dir(spark, "gold-resume"), base=folder)
-    silver = silver_build(spark, folder)
+    silver = silver_table(spark, folder)
     interrupted = GoldLoad(wh, silver)
     interrupted.validate()
     interrupted.append_dimensions(["dim_date", "dim_location"])
@@ -159,13 +159,13 @@ def gold_load_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 def reloaded_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Incoming transactions already stored (skipped by a load), with amounts."""
-    rows = fact_rows(silver_build(spark, folder))
+    rows = fact_rows(silver_table(spark, folder))
     return reloaded_transactions(rows, read_star(spark, folder).fact)
 
 
 def conflicting_ids_report(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids on several silver rows, and whether their fact rows still differ."""
-    return conflicting_ids(silver_build(spark, folder))
+    return conflicting_ids(silver_table(spark, folder))
 
 
 def constraint_checks(spark: SparkSession, folder: str) -> DataFrame:
