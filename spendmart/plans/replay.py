@@ -18,13 +18,14 @@ from spendmart.model import FACT_TABLE
 from spendmart.plans.gold import GoldLoad, wide_view
 from spendmart.plans.silver import build_silver
 from spendmart.plans.sql_text import ordered_load_sql
-from spendmart.session import new_work_dir
+from spendmart.session import literal_table, new_work_dir
 from spendmart.sources.raw import read_spend_raw
 from spendmart.sources.warehouse import Star, Warehouse
 
 log = logging.getLogger("spendmart.replay")
 
 MONTHLY_SCHEMA = "year int, month int, total_spent decimal(38,2), transactions bigint"
+VERSIONS_SCHEMA = f"{MONTHLY_SCHEMA}, version int, fact_rows bigint"
 
 
 def landing_days(raw: DataFrame) -> list:
@@ -64,27 +65,45 @@ def merge_monthly(stored: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class MonthlyAggregate:
-    """A stored monthly spend aggregate, one version folder per update."""
+    """A stored monthly spend aggregate that follows the star's fact.
+
+    Every update adds a version to the folder, in one file, so that it is there
+    as a whole or not at all; the latest one counts. A version also says how many
+    fact rows it covers. If a load stopped before its update, that number differs
+    from the fact's, and :meth:`catch_up` computes the aggregate anew."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version = 0
+        literal_table(spark, [], VERSIONS_SCHEMA).coalesce(1).write.mode("ignore").parquet(folder)
 
-    def path(self, version: int) -> str:
-        return f"{self.folder}/v{version}"
+    def _latest(self) -> tuple[int, int, DataFrame]:
+        """Number of the latest version, the fact rows it covers, and its months."""
+        versions = self.spark.read.schema(VERSIONS_SCHEMA).parquet(self.folder)
+        last = versions.agg(F.max(F.struct("version", "fact_rows")).alias("last")).first()["last"] or (0, 0)
+        return last[0], last[1], versions.where(F.col("version") == last[0]).drop("version", "fact_rows")
 
-    def initialize(self, star: Star) -> None:
-        monthly_aggregate(star.fact, star.dim_date).write.mode("overwrite").parquet(self.path(0))
+    def _add_version(self, months: DataFrame, version: int, fact_rows: int) -> None:
+        marked = months.withColumns({"version": F.lit(version), "fact_rows": F.lit(fact_rows).cast("bigint")})
+        # One row per calendar month.
+        marked.coalesce(1).write.mode("append").parquet(self.folder)
 
     def current(self) -> DataFrame:
-        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path(self.version))
+        return self._latest()[2]
+
+    def catch_up(self, star: Star) -> None:
+        """Compute the aggregate from the whole fact, unless it covers it already."""
+        version, covered, _ = self._latest()
+        stored = star.fact.count()
+        if stored != covered:
+            self._add_version(monthly_aggregate(star.fact, star.dim_date), version + 1, stored)
 
     def add_fact_rows(self, new_facts: DataFrame, dim_date: DataFrame) -> None:
-        """Fold newly written fact rows into the aggregate (a new version)."""
-        delta = monthly_aggregate(new_facts, dim_date)
-        merge_monthly(self.current(), delta).write.mode("overwrite").parquet(self.path(self.version + 1))
-        self.version += 1
+        """Fold newly written fact rows into the aggregate."""
+        added = new_facts.count()
+        if added:
+            version, covered, months = self._latest()
+            self._add_version(merge_monthly(months, monthly_aggregate(new_facts, dim_date)), version + 1, covered + added)
 
 
 def replay_daily(
@@ -92,7 +111,10 @@ def replay_daily(
 ) -> Warehouse:
     """One incremental load per landing day, in day order; each day's rows
     are cleaned alone (their own median age). A failing day stops the replay
-    with nothing of that day written."""
+    with nothing of that day written. A replay that was stopped anywhere is
+    finished by running it again."""
+    if aggregate is not None:
+        aggregate.catch_up(warehouse.star())
     for day in landing_days(raw):
         rows = raw.where(F.to_date("landed_at") == F.lit(day))
         load = GoldLoad(warehouse, build_silver(rows), name=f"day-{day}")
@@ -115,7 +137,6 @@ def monthly_aggregate_maintenance(spark: SparkSession, folder: str) -> DataFrame
     work = new_work_dir(spark, "monthly-agg")
     warehouse = Warehouse.create(spark, f"{work}/warehouse", base=folder)
     aggregate = MonthlyAggregate(spark, f"{work}/monthly")
-    aggregate.initialize(warehouse.star())
     replay_daily(spark, read_spend_raw(spark, folder), warehouse, aggregate)
     return aggregate.current()
 

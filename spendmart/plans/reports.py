@@ -245,9 +245,17 @@ def star_monthly_after_load(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Total spend forecast for the coming months from the trend of the
     monthly series of the refreshed star, with 95% prediction bands."""
-    filled = fill_months(star_monthly_after_load(spark, folder), zero=0)
-    points = month_index(filled.select("month_start", F.col("total").cast("double").alias("y")))
-    return trend_forecast(points, FORECAST_MONTHS)
+    return forecast_from_totals(star_monthly_after_load(spark, folder))
+
+
+def forecast_from_totals(totals: DataFrame, months: int = FORECAST_MONTHS) -> DataFrame:
+    """Forecast of the ``months`` after the last ``month_start`` of ``totals``.
+
+    A month without any transaction was not delivered: its spend is unknown, not
+    zero, so it has no part in the trend, and the months around it keep their
+    distance."""
+    points = month_index(totals.select("month_start", F.col("total").cast("double").alias("y")))
+    return trend_forecast(points, months)
 
 
 

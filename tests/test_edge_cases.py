@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.model import RAW_FIELDS, RAW_SCHEMA
+from spendmart.model import DIMENSIONS, EXTENDED_PROFILE, RAW_FIELDS, RAW_SCHEMA
 from spendmart.operators.histogram import equal_width_histogram
 from spendmart.plans import reports, star_queries
 from spendmart.plans.gold import GoldLoad, LoadRejected, wide_view
@@ -97,6 +97,21 @@ def test_edge_star_and_queries(spark, edge_raw):
     assert q5 == [(0, Decimal("28.75"), 4), (1, Decimal("25.25"), 4)]
 
 
+def test_edge_star_under_the_extended_profile(spark, edge_raw):
+    star = loaded_star(spark, build_silver(edge_raw, EXTENDED_PROFILE)).star()
+    assert star.fact.count() == 7
+    assert star.fact.agg(F.sum("amount_spent")).first()[0] == Decimal("156.01")
+    assert [star.dimension(d.table).count() for d in DIMENSIONS] == [6, 7, 4, 3, 3]
+
+    def spent(column):
+        totals = wide_view(star).groupBy(column).agg(F.sum("amount_spent").cast("string").alias("total"))
+        return {r[column]: r["total"] for r in totals.collect()}
+
+    assert spent("state_name") == {"unknown": "50.00", "New York": "40.00", "Texas": "36.01", "Ohio": "30.00"}
+    assert spent("segment") == {"unknown": "60.00", "Basic": "65.00", "Gold": "31.01"}
+    assert spent("referral") == {0: "115.00", 1: "41.01"}
+
+
 def test_edge_reports(spark, edge_raw):
     silver = build_silver(edge_raw)
     a5 = {r[0]: r[1] for r in reports.mean_by_segment_table(silver).collect()}
