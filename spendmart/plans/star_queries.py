@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmart.plans.sql_text import avg_cents
+from spendmart.session import new_work_dir
 from spendmart.sources.warehouse import Star, read_star
 
 
@@ -313,6 +314,36 @@ def referral_uplift(spark: SparkSession, star_folder: str) -> DataFrame:
     return referral_difference(read_star(spark, star_folder))
 
 
+CUBE_COLUMNS = ("year", "state_name", "segment", "payment_method")
+
+
+def spend_by_every_level(star: Star) -> DataFrame:
+    """Transactions and spend for every subset of year, state, segment and payment
+    method. ``level`` names the subset, which tells a null value from a total.
+
+    Fact rows are summed per combination first, so only those sums are expanded
+    into the 16 levels."""
+    dims = [(star.dim_date, "date_id"), (star.dim_location, "location_id"), (star.dim_segment, "segment_id"), (star.dim_payment, "payment_id")]
+    rows = star.fact
+    for (dim, key), column in zip(dims, CUBE_COLUMNS):
+        rows = rows.join(dim.select(key, column), key, "left")
+    sums = rows.groupBy(*CUBE_COLUMNS).agg(F.count("*").alias("n"), F.sum("amount_spent").alias("total"))
+    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    cube = sums.cube(*CUBE_COLUMNS).agg(
+        level.alias("level"), F.sum("n").alias("transactions"), F.sum("total").cast("decimal(38,2)").alias("total_spent")
+    )
+    # Without fact rows there is no total either.
+    return cube.where("transactions is not null").select("level", *CUBE_COLUMNS, "transactions", "total_spent")
+
+
+def spend_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The spend cube of the stored star, written as one table for a dashboard."""
+    path = f"{new_work_dir(spark, 'spend-cube')}/cube"
+    cube = spend_by_every_level(read_star(spark, folder))
+    cube.write.parquet(path)
+    return spark.read.schema(cube.schema).parquet(path)
+
+
 # DuckDB SQL stating what the star queries return.
 
 AVG_SPEND_BY_SEGMENT_SQL = f"""
@@ -661,3 +692,15 @@ SELECT state_name, payment_method, CAST(total AS DECIMAL(38,2)) AS total_spent,
        END AS share_pct
 FROM cells
 """
+
+SPEND_BY_EVERY_LEVEL_SQL = """
+SELECT concat_ws(',', CASE WHEN grouping(d.year) = 0 THEN 'year' END, CASE WHEN grouping(l.state_name) = 0 THEN 'state_name' END,
+                 CASE WHEN grouping(s.segment) = 0 THEN 'segment' END,
+                 CASE WHEN grouping(p.payment_method) = 0 THEN 'payment_method' END) AS level,
+       d.year, l.state_name, s.segment, p.payment_method,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(f.amount_spent) AS DECIMAL(38,2)) AS total_spent
+FROM fact_customer_spending f
+LEFT JOIN dim_date d USING (date_id) LEFT JOIN dim_location l USING (location_id)
+LEFT JOIN dim_segment s USING (segment_id) LEFT JOIN dim_payment p USING (payment_id)
+GROUP BY CUBE (d.year, l.state_name, s.segment, p.payment_method)
+"""

@@ -27,6 +27,7 @@ RAW_CASES = [
     (qa.unparsed_dates_report, qa.UNPARSED_DATES_SQL),
     (qa.state_name_variants, qa.STATE_NAME_VARIANTS_SQL),
     (qa.raw_row_validation, qa.RAW_ROW_VALIDATION_SQL),
+    (qa.load_reconciliation, qa.RECONCILED_DELIVERIES_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (q.weekday_hour_spend, q.SPEND_BY_WEEKDAY_HOUR_SQL),
     (q.new_profiles_by_month, q.PROFILES_FIRST_SEEN_SQL),
     (q.payment_mix_by_state, q.PAYMENT_SHARE_BY_STATE_SQL),
+    (q.spend_cube, q.SPEND_BY_EVERY_LEVEL_SQL),
 ]
 
 
