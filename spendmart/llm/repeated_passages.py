@@ -4,9 +4,11 @@ Every window of ``WINDOW`` words counts. To find equal windows without moving al
 of them, each window names as its anchor the run of ``GRAM`` words in it that
 hashes lowest. Equal windows have equal anchors, and neighbouring windows mostly
 share theirs, so a document is a short list of anchors, each with the fingerprints
-of its windows. Anchors that only one document has are dropped first. What is left
-is compared as a whole where all occurrences are alike, and window by window only
-where they differ: at the ends of a passage and around changed words."""
+of its windows together. Anchors that only one document has are dropped first. What
+is left is compared as a whole where all occurrences are alike, and window by window
+only where they differ: at the ends of a passage and around changed words. Only for
+these are the fingerprints of single windows taken from the texts once more; they
+have 64 bits, as shorter ones would soon agree by chance under a common anchor."""
 
 from __future__ import annotations
 
@@ -25,7 +27,8 @@ WINDOW = 50
 GRAM = 8
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-ANCHORED = "place long, row_hash long, anchor long, first int, kind long, windows array<int>"
+ANCHORED = "place long, row_hash long, anchor long, first int, kind long, size int"
+SINGLE = "place long, row_hash long, anchor long, first int, windows array<long>"
 #: Documents without an id come after all others.
 LAST = (1 << 63) - 1
 
@@ -50,47 +53,58 @@ def anchored_windows(text: str | None) -> tuple[np.ndarray, ...]:
     the fingerprints of all windows."""
     hashes = word_hashes(words_of(text))
     if len(hashes) < WINDOW:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.int64, np.int32))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.int64, np.int64))
     grams, windows = _rolling(hashes, GRAM), _rolling(hashes, WINDOW)
     lowest = np.lib.stride_tricks.sliding_window_view(grams, WINDOW - GRAM + 1).argmin(axis=1) + np.arange(len(windows))
     first = np.flatnonzero(np.diff(lowest, prepend=-1))
     ends = np.append(first[1:], len(windows))
     within = np.arange(len(windows)) - np.repeat(first, ends - first)
     kinds = np.add.reduceat(windows * _powers(BASE, WINDOW)[within], first)
-    return grams[lowest[first]].view(np.int64), first.astype(np.int32), kinds.view(np.int64), ends, windows.astype(np.uint32).view(np.int32)
+    return grams[lowest[first]].view(np.int64), first.astype(np.int32), kinds.view(np.int64), ends, windows.view(np.int64)
 
 
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text")
         for start in range(0, batch.num_rows, 256):
-            found = [anchored_windows(t) for t in texts.slice(start, 256).to_pylist()]
-            sizes = [len(f[0]) for f in found]
-            anchors, first, kinds, _, windows = (np.concatenate(parts) for parts in zip(*found))
-            before = np.cumsum([0] + [len(f[4]) for f in found])
-            ends = np.concatenate([f[3] + b for f, b in zip(found, before)]).astype(np.int32)
-            of_row = [np.repeat(batch.column(c).slice(start, 256).to_numpy(), sizes) for c in ("place", "row_hash")]
-            lists = pa.ListArray.from_arrays(np.concatenate([np.zeros(1, np.int32), ends]), windows)
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, of_row), pa.array(anchors), pa.array(first), pa.array(kinds), lists],
-                ["place", "row_hash", "anchor", "first", "kind", "windows"],
-            )
+            found = [anchored_windows(t)[:4] for t in texts.slice(start, 256).to_pylist()]
+            counts = [len(f[0]) for f in found]
+            anchors, first, kinds, ends = (np.concatenate(parts) for parts in zip(*found))
+            of_row = [np.repeat(batch.column(c).slice(start, 256).to_numpy(), counts) for c in ("place", "row_hash")]
+            columns = [*of_row, anchors, first, kinds, (ends - first).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["place", "row_hash", "anchor", "first", "kind", "size"])
+
+
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of those anchors whose first windows are in ``firsts``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 64):
+            rows = []
+            for row in batch.slice(start, 64).to_pylist():
+                anchors, first, _, ends, windows = anchored_windows(row["text"])
+                for i in np.flatnonzero(np.isin(first, row["firsts"])):
+                    rows.append((row["place"], row["row_hash"], anchors[i], first[i], windows[first[i] : ends[i]]))
+            if rows:
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+                columns = [pa.array(values, t) for values, t in zip(zip(*rows), types)]
+                yield pa.RecordBatch.from_arrays(columns, ["place", "row_hash", "anchor", "first", "windows"])
 
 
 def repeated_windows(rows: DataFrame) -> DataFrame:
     """Runs of windows (place, row_hash, first, size) that also occur at a smaller
     ``place``, for rows (place, row_hash, text)."""
-    anchored = rows.mapInArrow(_anchored, ANCHORED)
+    anchored = stored(rows.mapInArrow(_anchored, ANCHORED), "passages-anchored")
     # The grouped sides of the joins are stored: Spark can only split a common
     # anchor's rows over tasks if no grouping by anchor shares the join's stage.
     ends = anchored.groupBy("anchor").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     shared = stored(ends.where("low < high").select("anchor"), "passages-shared")
-    live = stored(anchored.join(shared, "anchor", "left_semi"), "passages-anchored")
+    live = stored(anchored.join(shared, "anchor", "left_semi"), "passages-live")
     owners = stored(live.groupBy("anchor", "kind").agg(F.min("place").alias("owner")), "passages-owners")
-    sized = live.select("anchor", "kind", "place", "row_hash", "first", F.size("windows").alias("size"))
-    alike = sized.join(owners, ["anchor", "kind"]).where("owner < place").select("place", "row_hash", "first", "size")
+    alike = live.join(owners, ["anchor", "kind"]).where("owner < place").select("place", "row_hash", "first", "size")
     mixed = stored(owners.groupBy("anchor").count().where("count > 1").select("anchor"), "passages-mixed")
-    single = live.join(mixed, "anchor", "left_semi").select("place", "row_hash", "anchor", "first", F.posexplode("windows").alias("offset", "window"))
+    firsts = live.join(mixed, "anchor", "left_semi").groupBy("place", "row_hash").agg(F.collect_set("first").alias("firsts"))
+    listed = stored(rows.join(firsts, ["place", "row_hash"]).select("place", "row_hash", "text", "firsts").mapInArrow(_single, SINGLE), "passages-single")
+    single = listed.select("place", "row_hash", "anchor", "first", F.posexplode("windows").alias("offset", "window"))
     lowest = stored(single.groupBy("anchor", "window").agg(F.min("place").alias("owner")), "passages-windows")
     apart = single.join(lowest, ["anchor", "window"]).where("owner < place")
     return alike.union(apart.select("place", "row_hash", (F.col("first") + F.col("offset")).alias("first"), F.lit(1).alias("size")))

@@ -131,3 +131,13 @@ def test_repeated_passages_equal_brute_force(spark):
         expected.append((str(i), len(words), len(gone), b" ".join(w for j, w in enumerate(words) if j not in gone).decode()))
     found = repeated_passages.remove_repeated_passages(table(spark, rows).selectExpr("*", "1 AS place", "2 AS anchor"))
     assert sorted((str(r["doc_id"]), *r[1:]) for r in found.collect()) == sorted(expected)
+
+
+def test_windows_that_agree_in_half_their_fingerprint_stay(spark):
+    """Two texts made up for the test differ in their last word, but the low 32
+    bits of their only windows' fingerprints are the same."""
+    texts = [" ".join([*(f"w{i}" for i in range(49)), last]) for last in ("x197110", "x197530")]
+    (one, *_, first), (other, *_, second) = map(repeated_passages.anchored_windows, texts)
+    assert one == other and first != second and (first ^ second) % (1 << 32) == 0
+    found = repeated_passages.remove_repeated_passages(table(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["kept_text"]) for r in found} == {0: (0, texts[0]), 1: (0, texts[1])}
