@@ -37,8 +37,11 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"(?:https?|ftp)$", re.IGNORECASE)
 AFTER_SCHEME = re.compile(r"[^\s/?#<>\"]*[A-Za-z0-9][^\s<>\"]*")
-CUED = re.compile(r"(?:\s?(?:number|no\.?|id|key))?\s?[:=#]\s?[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})", re.IGNORECASE)
+CUED = re.compile(r"(?:\s?(?:number|no\.?|id|key))?(?:\s?([:=#])\s?|\s)[\"']?([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,63})", re.IGNORECASE)
 CUED_WORD = re.compile(r"[A-Za-z0-9-]{6,}")
+#: Without a sign before it: nine digits or more with hyphens, which no date has,
+#: or a word with at least four digits.
+UNSIGNED_WORD = re.compile(r"(?:(?=(?:-?[0-9]){9})[0-9]+(?:-[0-9]+)+|(?=(?:[A-Za-z]*[0-9]){4})[A-Za-z0-9]{6,})(?![A-Za-z0-9])")
 IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30}")
 ACCESS_KEY_REST = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
 
@@ -69,16 +72,17 @@ def _is_iban(text: str) -> bool:
 
 def _account(text: str, at: int) -> tuple[int, int] | None:
     """The identifier after a cue that ends at ``at``: a valid IBAN, or one
-    unbroken word of six or more characters with at least two digits."""
+    unbroken word of six or more characters with at least two digits. If no colon,
+    equals or number sign stands between, the word needs more digits."""
     if (found := CUED.match(text, at)) is None:
         return None
-    start = found.start(1)
+    signed, start = found.group(1), found.start(2)
     iban = found.group() if (found := IBAN.match(text, start)) else ""
     while len(iban) >= 15:
         if _is_iban(iban):
             return start, start + len(iban)
         iban = iban.rpartition(" ")[0]  # the words behind it may not belong to it
-    word = CUED_WORD.match(text, start)
+    word = (CUED_WORD if signed else UNSIGNED_WORD).match(text, start)
     return word.span() if word and sum(c.isdigit() for c in word.group()) >= 2 else None
 
 
