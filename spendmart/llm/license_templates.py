@@ -73,23 +73,23 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
-#: (SPDX identifier, text); a licence may have several.
+#: (SPDX identifier, text, phrases that every notice of it has); a licence may have several.
 TEMPLATES = [
-    ("MIT", MIT),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("ISC", ISC),
-    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
-    ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
-    ("Apache-2.0", APACHE_2),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", GPL_3),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MPL-2.0", MPL_2),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("MIT", MIT, ()),
+    ("MIT", "Released under the MIT License.", ("MIT License",)),
+    ("MIT", "This project is licensed under the MIT License.", ("MIT License",)),
+    ("ISC", ISC, ()),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER, ()),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER, ("endorse or promote products",)),
+    ("Apache-2.0", APACHE_2, ("Apache License", "Version 2.0")),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache License", "Version 2.0")),
+    ("GPL-3.0", GPL_3, ("GNU General Public License", "version 3")),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("GNU General Public License", "version 3")),
+    ("MPL-2.0", MPL_2, ("Mozilla Public License", "v. 2.0")),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", ("CC BY 4.0",)),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", ("Attribution 4.0",)),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ("CC BY-SA 4.0",)),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ("Attribution-ShareAlike 4.0",)),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("CC BY-NC 4.0",)),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ("Attribution-NonCommercial 4.0",)),
 ]

@@ -1,16 +1,19 @@
 """Licence notices in texts, by likeness to templates.
 
-A text is read as a row of sentences. Any run of sentences may be a licence
-notice; it matches a template if the Dice coefficient of their word pairs is high
-enough. Two bounds prune the work: a run can only match templates of about its own
-size, and the best run starts and ends with sentences that are themselves like the
-template, so all others are only looked at inside a run."""
+Any run of words may be a licence notice. It matches a template if the Dice
+coefficient of their word pairs is high enough and it has the words that name the
+licence and its version. The search starts and ends at word pairs of the template,
+and two bounds prune it: a run can only match a template of about its own size, and
+it must have enough of the template's pairs."""
 
 from __future__ import annotations
 
+import heapq
 import re
+from bisect import bisect
 from collections import Counter
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +24,6 @@ from spendmart.llm.texts import per_text
 
 LIKENESS = 0.8
 FOUND = "array<struct<license:string,likeness:double,start:int,end:int>>"
-SENTENCE = re.compile(r"[^\n.!?]*(?:[.!?](?!\s)[^\n.!?]*)*[.!?]?\s*")
 WORD = re.compile(r"\w+")
 
 
@@ -31,58 +33,102 @@ def word_pairs(text: str) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
+class Template(NamedTuple):
+    name: str
+    pairs: Counter
+    size: int
+    #: Pairs that every notice of this licence has.
+    naming: frozenset
+
+
 @cache
-def _templates() -> tuple[list[tuple[str, Counter, int]], dict[tuple[str, str], set[int]]]:
-    templates = [(name, Counter(pairs := word_pairs(text)), len(pairs)) for name, text in TEMPLATES]
-    where: dict[tuple[str, str], set[int]] = {}
-    for i, (_, pairs, _) in enumerate(templates):
-        for pair in pairs:
-            where.setdefault(pair, set()).add(i)
+def _templates() -> tuple[list[Template], dict[tuple[str, str], list[tuple[int, int]]]]:
+    """All templates, and for each word pair the templates that have it and how often."""
+    templates = []
+    where: dict[tuple[str, str], list[tuple[int, int]]] = {}
+    for i, (name, text, phrases) in enumerate(TEMPLATES):
+        pairs = Counter(word_pairs(text))
+        templates.append(Template(name, pairs, pairs.total(), frozenset(p for phrase in phrases for p in word_pairs(phrase))))
+        for pair, count in pairs.items():
+            where.setdefault(pair, []).append((i, count))
     return templates, where
 
 
-def _best_run(units: list[tuple[int, int, list]], like: list[int], template: Counter, size: int, least: float) -> tuple[float, int, int] | None:
-    """The likeliest run of sentences from one in ``like`` to another."""
+def _best_run(pairs: list, hits: list[int], at: int, template: Template, least: float, stop: int) -> tuple[int, float, int] | None:
+    """The best run from the pair at ``hits[at]`` that ends before the word
+    ``stop``: its evidence, likeness and last pair. The evidence is the number of
+    shared pairs less those that only the run or only the template has, so a whole
+    text counts for more than a short notice inside it."""
+    size, first = template.size, hits[at]
+    end = min(stop - 1, first + int(size * (2 - least) / least + 1e-9))
+    fewest = size * least / (2 - least) - 1e-9
+    if bisect(hits, end - 1, at) - at < fewest:
+        return None
     best = None
-    most = size * (2 - least) / least
-    for at, first in enumerate(like):
-        held: Counter = Counter()
-        total = shared = 0
-        ends = set(like[at:])
-        for last in range(first, like[-1] + 1):
-            for pair in units[last][2]:
-                held[pair] += 1
-                shared += held[pair] <= template[pair]
-            total += len(units[last][2])
-            if total > most:
-                break
+    held: Counter = Counter()
+    missing = set(template.naming)
+    shared = 0
+    for k in range(at, len(hits)):
+        last = hits[k]
+        if last >= end or shared == size:
+            break
+        pair = pairs[last]
+        held[pair] += 1
+        if held[pair] <= template.pairs[pair]:
+            shared += 1
+            missing.discard(pair)
+            total = last - first + 1
             likeness = 2 * shared / (total + size)
-            if last in ends and likeness >= least and (best is None or likeness > best[0]):
-                best = (likeness, first, last)
+            if not missing and likeness >= least:
+                run = (3 * shared - total - size, likeness, last)
+                if best is None or run[:2] > best[:2]:
+                    best = run
     return best
 
 
 def find_licenses(text: str | None, least: float = LIKENESS) -> list[tuple[str, float, int, int]]:
-    """(licence, likeness, start, end) of the best run for each licence found, by
-    where it stands; positions are in characters. A null text has none."""
+    """(licence, likeness, start, end) of all notices, by where they stand;
+    positions are in characters. Of runs that overlap, the one with the most
+    evidence counts. A null text has none."""
     if not text:
         return []
     templates, where = _templates()
-    units = [(m.start(), m.end(), word_pairs(m.group())) for m in SENTENCE.finditer(text) if m.group()]
-    like: dict[int, list[int]] = {}
-    for i, (_, _, pairs) in enumerate(units):
-        if len(pairs) > 0 and not where.keys().isdisjoint(pairs):
-            shared = Counter(t for pair in pairs for t in where.get(pair, ()))
-            for t, count in shared.items():
-                if count >= least / 2 * len(pairs):
-                    like.setdefault(t, []).append(i)
-    found: dict[str, tuple[float, int, int]] = {}
-    for t, at in like.items():
-        name, template, size = templates[t]
-        if (run := _best_run(units, at, template, size, least)) and run > found.get(name, (0.0, 0, 0)):
-            found[name] = run
-    spans = [(name, likeness, units[first][0], units[last][1]) for name, (likeness, first, last) in found.items()]
-    return sorted(spans, key=lambda s: (s[2], -s[1], s[0]))
+    words = [w.lower() for w in WORD.findall(text)]
+    pairs = list(zip(words, words[1:]))
+    present = where.keys() & set(pairs)
+    possible: Counter = Counter()
+    for pair in present:
+        for t, count in where[pair]:
+            possible[t] += count
+    likely = [t for t, n in possible.items() if n >= templates[t].size * least / (2 - least) - 1e-9 and templates[t].naming <= present]
+    if not likely:
+        return []
+    known = [i for i, pair in enumerate(pairs) if pair in present]
+    hits = {t: [i for i in known if pairs[i] in templates[t].pairs] for t in likely}
+    runs: list[tuple] = []
+
+    def add(t: int, at: int, stop: int) -> None:
+        if run := _best_run(pairs, hits[t], at, templates[t], least, stop):
+            evidence, likeness, last = run
+            heapq.heappush(runs, (-evidence, -likeness, hits[t][at], t, at, last))
+
+    for t in likely:
+        for at in range(len(hits[t])):
+            add(t, at, len(words))
+    taken: list[tuple[int, int, str, float]] = []  # first and last word of each notice, in order
+    while runs:
+        _, likeness, first, t, at, last = heapq.heappop(runs)
+        after = bisect(taken, first, key=lambda s: s[0])
+        if after and taken[after - 1][1] >= first:
+            continue
+        if any(name == templates[t].name for _, _, name, _ in taken):
+            continue  # the best run of each licence
+        if after < len(taken) and taken[after][0] <= last + 1:
+            add(t, at, taken[after][0])  # a shorter run may fit in before it
+        else:
+            taken.insert(after, (first, last + 1, templates[t].name, -likeness))
+    places = [m.span() for m in WORD.finditer(text)]
+    return [(name, likeness, places[first][0], places[last][1]) for first, last, name, likeness in taken]
 
 
 def with_licenses(docs: DataFrame, text: str = "text", result: str = "licenses") -> DataFrame:
