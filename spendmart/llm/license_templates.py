@@ -59,20 +59,92 @@ distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, e
 See the License for the specific language governing permissions and limitations under the License.
 """
 
-GPL_3 = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License
-for more details.
-"""
-
 MPL_2 = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
+MPL_1_1 = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not
+use this file except in compliance with the License. You may obtain a copy of the License at
+http://www.mozilla.org/MPL/
+Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND,
+either express or implied. See the License for the specific language governing rights and limitations under
+the License.
+"""
+
+EPL_2 = """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License
+2.0 which is available at https://www.eclipse.org/legal/epl-2.0/
+"""
+
+BOOST = """
+Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)
+"""
+
+UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+"""
+
+GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {title} as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title} for more details.
+"""
+
+#: (SPDX identifier, title, version, what the notice calls the work)
+GNU_LICENSES = [
+    ("GPL-1.0", "GNU General Public License", "1", "program"),
+    ("GPL-2.0", "GNU General Public License", "2", "program"),
+    ("GPL-3.0", "GNU General Public License", "3", "program"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "library"),
+    ("LGPL-2.0", "GNU Lesser General Public License", "2", "library"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "library"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "library"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "program"),
+]
+
+CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _gnu_templates() -> list[tuple[str, str, tuple[str, ...]]]:
+    found = []
+    for name, title, version, work in GNU_LICENSES:
+        naming = (title, f"version {version}")
+        found += [
+            (name, GNU_NOTICE.format(work=work, title=title, version=version), naming),
+            (name, f"This work is licensed under the {title}, version {version}.", naming),
+            (name, f"Licensed under the {title}, version {version}.", naming),
+            (name, f"Licensed under the {title} v{version}.", (f"{title} v{version}",)),
+        ]
+    return found
+
+
+def _cc_templates() -> list[tuple[str, str, tuple[str, ...]]]:
+    found = []
+    for terms, title in CC_TERMS.items():
+        for version, scope in CC_VERSIONS.items():
+            name = f"CC-{terms}-{version}"
+            found += [
+                (name, f"Licensed under CC {terms} {version}.", (f"CC {terms} {version}",)),
+                (name, f"This work is licensed under a Creative Commons {title} {version} {scope} License.", (f"Commons {title} {version}",)),
+            ]
+    return found
+
+
 #: (SPDX identifier, text, phrases that every notice of it has); a licence may have several.
 TEMPLATES = [
     ("MIT", MIT, ()),
@@ -83,13 +155,11 @@ TEMPLATES = [
     ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER, ("endorse or promote products",)),
     ("Apache-2.0", APACHE_2, ("Apache License", "Version 2.0")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache License", "Version 2.0")),
-    ("GPL-3.0", GPL_3, ("GNU General Public License", "version 3")),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3.", ("GNU General Public License", "version 3")),
+    ("MPL-1.1", MPL_1_1, ("Mozilla Public License", "Version 1.1")),
     ("MPL-2.0", MPL_2, ("Mozilla Public License", "v. 2.0")),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0.", ("CC BY 4.0",)),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", ("Attribution 4.0",)),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", ("CC BY-SA 4.0",)),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ("Attribution-ShareAlike 4.0",)),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("CC BY-NC 4.0",)),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", ("Attribution-NonCommercial 4.0",)),
+    ("EPL-2.0", EPL_2, ("Eclipse Public License 2.0",)),
+    ("BSL-1.0", BOOST, ("Boost Software License",)),
+    ("Unlicense", UNLICENSE, ()),
+    *_gnu_templates(),
+    *_cc_templates(),
 ]
