@@ -121,8 +121,6 @@ def find_licenses(text: str | None, least: float = LIKENESS) -> list[tuple[str,
         after = bisect(taken, first, key=lambda s: s[0])
         if after and taken[after - 1][1] >= first:
             continue
-        if any(name == templates[t].name for _, _, name, _ in taken):
-            continue  # the best run of each licence
         if after < len(taken) and taken[after][0] <= last + 1:
             add(t, at, taken[after][0])  # a shorter run may fit in before it
         else:
