@@ -32,8 +32,8 @@ from spendmart.llm.texts import word_hashes
 MIN_COUNT = 30
 MAX_WORDS = 4
 TOP = 2000
-#: Bytes of text whose runs of words are counted together.
-BLOCK = 1 << 22
+#: Bytes of text, and runs of words, that are counted together.
+BLOCK = 1 << 21
 #: Occurrences that a hash partition is to hold, which bounds its memory.
 PART_MASS = 1 << 24
 #: The bitmap has 2 ** MAP_POWER bits; if it fills up, the second pass counts more, and the result stays the same.
@@ -147,17 +147,23 @@ def _summaries(batches: Iterator[pa.RecordBatch], parts: int, max_words: int) ->
 
     def summed(keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found, counts = np.unique(np.concatenate(keys), return_counts=True)
+        # A count takes one byte; a phrase with more than 255 is listed again.
+        times = -(-counts // 255)
+        small = np.full(times.sum(), 255, np.uint8)
+        small[np.cumsum(times) - 1] = counts - 255 * (times - 1)
+        found = np.repeat(found, times)
         of_part = (found >> np.uint64(32)).astype(np.int32)
         first = np.flatnonzero(np.diff(of_part, prepend=-1))
-        ends = pa.py_buffer((np.append(first, len(found)) * 4).astype(np.int32))
+        ends = np.append(first, len(found))
 
         def packed(values: np.ndarray) -> pa.Array:
-            return pa.Array.from_buffers(pa.binary(), len(first), [None, ends, pa.py_buffer(values)])
+            places = pa.py_buffer((ends * values.itemsize).astype(np.int32))
+            return pa.Array.from_buffers(pa.binary(), len(first), [None, places, pa.py_buffer(values)])
 
-        part, masses = pa.array(of_part[first]), pa.array(np.add.reduceat(counts, first))
+        part, masses = pa.array(of_part[first]), pa.array(np.add.reduceat(small, first, dtype=np.int64))
         none, unknown = pa.nulls(len(first), pa.binary()), pa.nulls(len(first), pa.int64())
         yield pa.RecordBatch.from_arrays([part, masses, none, none], names)
-        yield pa.RecordBatch.from_arrays([part, unknown, packed(found.astype(np.uint32)), packed(counts.astype(np.int32))], names)
+        yield pa.RecordBatch.from_arrays([part, unknown, packed(found.astype(np.uint32)), packed(small)], names)
 
     names = ["part", "mass", "items", "counts"]
     held, size = [], 0
@@ -197,7 +203,7 @@ def _survivors(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa
                 mass += row["mass"]
                 continue
             summary = summary or Summary(mass // min_count + 1)
-            summary.merge(np.frombuffer(row["items"], np.uint32), np.frombuffer(row["counts"], np.int32).astype(np.int64))
+            summary.merge(np.frombuffer(row["items"], np.uint32), np.frombuffer(row["counts"], np.uint8).astype(np.int64))
     if summary:
         yield places(part, summary)
 
