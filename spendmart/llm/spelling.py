@@ -114,8 +114,8 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     word one edit away if that is ten times as frequent (ties: the first in
     code-point order), else null; ``root``, where forms lead in the end, the word itself if it has
     none; ``n_near``, how many words are one edit away; and ``form_n``."""
-    pairs = near_words(words)
-    both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n")).union(pairs.select("b", "a", "a_n"))
+    sides = [F.struct(F.col(x).alias("word"), F.col(y).alias("near"), F.col(f"{y}_n").alias("near_n")) for x, y in ("ab", "ba")]
+    both = near_words(words).select(F.inline(F.array(*sides)))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     frequent = -F.col("best.less") >= RATIO * F.col("n")
     named = words.join(best, "word", "left").select(
