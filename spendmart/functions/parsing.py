@@ -25,10 +25,21 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def _parse_or_fail(c: Column | str, dtype: str, shape: str) -> Column:
+def _number(text: Column, dtype: str, shape: str) -> Column:
     # A cast alone also takes texts such as Infinity, 12.5d and 0x1p3.
+    return F.when(text.rlike(shape), text.try_cast(dtype))
+
+
+def is_malformed(c: Column | str, integer: bool = False) -> Column:
+    """True for a text that is neither missing nor a number."""
+    text = null_if_missing(c)
+    parsed = _number(text, "bigint", INTEGER_PATTERN) if integer else _number(text, "double", NUMBER_PATTERN)
+    return text.isNotNull() & parsed.isNull()
+
+
+def _parse_or_fail(c: Column | str, dtype: str, shape: str) -> Column:
     text = null_if_missing(c)
-    parsed = F.when(text.rlike(shape), text.try_cast(dtype))
+    parsed = _number(text, dtype, shape)
     failure = F.raise_error(F.concat(F.lit(f"not a {dtype} number: "), text))
     return F.when(text.isNotNull() & parsed.isNull(), failure).otherwise(parsed)
 

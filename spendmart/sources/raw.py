@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from spendmart.functions.parsing import parse_integer, parse_number
 from spendmart.functions.text import null_if_missing
 from spendmart.model import DECIMAL_FIELDS, INTEGER_FIELDS, RAW_FIELDS, RAW_SCHEMA
+from spendmart.sources.delivered import delivered_records
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -30,54 +31,37 @@ def read_spend_raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "spend_raw", RAW_SCHEMA)
 
 
-def read_delivered_csv(spark: SparkSession, path: str, landed_at=None, multi_line: bool = False) -> DataFrame:
-    """Read delivered CSV files as text, the schema declared, never inferred.
+def read_delivered_csv(spark: SparkSession, path: str, landed_at=None) -> DataFrame:
+    """Read delivered CSV files as text, each field by its name in the file's header.
 
-    Quoted fields may contain doubled quotes. A line with the wrong number of
-    fields is kept (PERMISSIVE) with its raw text in ``_corrupt_record`` so it
-    can be quarantined; a short line is padded with nulls by the reader.
-    Set ``multi_line`` for files with line breaks inside quoted fields; such
-    files can't be split over tasks, so it is off by default.
-    ``source_file`` is the delivering file; ``landed_at`` is the given arrival
-    time or the file's modification time.
+    ``_corrupt_record`` holds the raw text of a record that doesn't have a field
+    for each column, and of every record in a file without the header; the latter
+    have no fields. ``source_file`` is the delivering file; ``landed_at`` is the given
+    arrival time or the file's modification time. A file is read by one task, as a
+    line break may lie within a field: deliver much data as many files.
     """
-    text_schema = T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in RAW_FIELDS]
-        + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-    )
-    df = (
-        spark.read.schema(text_schema)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        # An unquoted empty field is null, a quoted one ("") empty text.
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
     arrival = (
         F.lit(landed_at).cast("timestamp_ntz")
         if landed_at is not None
         else F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     )
-    return df.select(
-        *RAW_FIELDS,
-        F.col("_metadata.file_path").alias("source_file"),
-        arrival.alias("landed_at"),
-        CORRUPT_COLUMN,
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("source_file"), arrival.alias("landed_at"), F.col("value").alias("content")
     )
+    records = delivered_records(files)
+    whole = F.col("has_header") & (F.col("fields") == len(RAW_FIELDS)) & ~F.col("open_quote")
+    return records.select(*RAW_FIELDS, "source_file", "landed_at", F.when(~whole, F.col("record")).alias(CORRUPT_COLUMN))
 
 
 def whole_records(raw: DataFrame) -> DataFrame:
-    """``raw``, failing at a delivered line that has more fields than columns or
-    a quote that the line doesn't close: its values stand in wrong columns."""
+    """``raw``, failing at a delivered record that has more fields than columns, a
+    quote that isn't closed or a file without a header: its values stand in wrong columns or in none."""
     if CORRUPT_COLUMN not in raw.columns:
         return raw
     line = F.col(CORRUPT_COLUMN)
     outside_quotes = F.regexp_replace(line, '"[^"]*"', "")
     broken = F.contains(outside_quotes, F.lit('"')) | (F.regexp_count(outside_quotes, F.lit(",")) >= len(RAW_FIELDS))
+    broken |= F.coalesce(*RAW_FIELDS).isNull()
     failure = F.raise_error(F.concat(F.lit("a delivered line can't be split into its fields: "), line)).cast("boolean")
     return raw.where(F.when(line.isNotNull() & broken, failure).otherwise(True))
 

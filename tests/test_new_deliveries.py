@@ -73,11 +73,9 @@ def test_a_short_line_and_quoted_commas_are_kept(spark, tmp_path):
     assert [(r["transaction_id"], r["state_name"]) for r in rows] == [(1, 'Ohio, "USA"')]
 
 
-def test_a_quoted_line_break_needs_multi_line(spark, tmp_path):
+def test_a_quoted_line_break_stays_in_its_field(spark, tmp_path):
     path = csv_file(tmp_path, GOOD.replace("employed", '"employed,\npart time"'))
-    with pytest.raises(Exception, match="can't be split into its fields"):
-        build_silver(read_delivered_csv(spark, path, landed_at=LANDED)).collect()
-    [row] = build_silver(read_delivered_csv(spark, path, landed_at=LANDED, multi_line=True)).collect()
+    [row] = build_silver(read_delivered_csv(spark, path, landed_at=LANDED)).collect()
     assert row["employee_status"] == "employed,\npart time"
 
 
