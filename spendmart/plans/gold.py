@@ -157,14 +157,23 @@ class GoldLoad:
 
         # The five dimensions are independent: their jobs run side by side.
         run_concurrently([stage_members(dim) for dim in DIMENSIONS])
+        self.new_facts(rows).write.mode("overwrite").parquet(f"{self.stage_root}/{FACT_TABLE}")
+        self.staged = True
+
+    def new_facts(self, rows: DataFrame) -> DataFrame:
+        """Fact rows not stored yet, with their members' ids; the new members are staged.
+
+        Only the date dimension grows with the fact, so only it is reduced to the
+        rows' own dates first. Spark broadcasts the others, and no fact row is
+        shuffled by one of their few values."""
         resolved = rows
         for dim in DIMENSIONS:
             known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table))
-            resolved = lookup_ids(resolved, with_keys_of(known, rows, dim.natural_key), dim)
+            if dim is DIM_DATE:
+                known = with_keys_of(known, rows.select(*dim.natural_key).distinct(), dim.natural_key)
+            resolved = lookup_ids(resolved, known, dim)
         stored_ids = with_keys_of(self.warehouse.table(FACT_TABLE).select("transaction_id"), rows, ["transaction_id"])
-        new_facts = resolved.join(stored_ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
-        new_facts.write.mode("overwrite").parquet(f"{self.stage_root}/{FACT_TABLE}")
-        self.staged = True
+        return resolved.join(stored_ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
 
     def violations(self) -> list[str]:
         """Constraint violations of the staged rows (empty when the load is valid).

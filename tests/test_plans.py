@@ -4,6 +4,7 @@ raw or fact rows."""
 
 import contextlib
 import io
+import re
 
 import pytest
 from helpers import data_dir
@@ -11,6 +12,7 @@ from helpers import data_dir
 from spendmart.plans import gold, star_queries
 from spendmart.plans.silver import build_silver
 from spendmart.sources.raw import read_spend_raw
+from spendmart.sources.warehouse import Warehouse
 
 
 def formatted(df) -> str:
@@ -46,3 +48,14 @@ def test_fact_rows_have_no_single_partition_step(spark, folder):
     text = formatted(rows)
     assert "SinglePartition" not in text
     assert "EvalPython" not in text
+
+
+def test_a_load_shuffles_no_fact_row_for_a_small_dimension(spark, folder, tmp_path):
+    load = gold.GoldLoad(Warehouse.create(spark, str(tmp_path), base=folder), build_silver(read_spend_raw(spark, folder)))
+    load.stage()
+    text = formatted(load.new_facts(spark.read.parquet(f"{load.stage_root}/_fact_rows")))
+    shuffles = [node for node in text.split("\n\n") if re.match(r"\(\d+\) Exchange", node)]
+    assert shuffles
+    for key in ("state_name", "payment_method", "segment", "gender"):
+        moved = [s for s in shuffles if f"hashpartitioning({key}" in s or f"hashpartitioning(coalesce({key}" in s]
+        assert not any("transaction_id" in s.split("Arguments")[0] for s in moved), moved
