@@ -128,3 +128,17 @@ def exact_median(df: DataFrame, column: str) -> tuple[int, float | None]:
         return 0, None
     a, b = at[(n - 1) // 2], at[n // 2]
     return n, a if (n % 2 == 1) else (a + b) / 2
+
+
+def median_from_counts(counts: DataFrame, value: str, number: str, groups=()) -> DataFrame:
+    """Exact median of each group from the counts (``number``) of its distinct values:
+    the columns of ``groups``, ``present``, the number of values, and ``median``. Counts
+    of several deliveries may be listed side by side. Meant for values with few
+    distinct ones, such as ages; nulls are passed over."""
+    merged = counts.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.sum(number).alias("n"))
+    group = Window.partitionBy(*groups)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = merged.withColumns({"present": F.sum("n").over(group), "upto": F.sum("n").over(upto)})
+    lower = F.min(F.when(F.col("upto") > F.floor((F.col("present") - 1) / 2), F.col(value)))
+    upper = F.min(F.when(F.col("upto") > F.floor(F.col("present") / 2), F.col(value)))
+    return ranked.groupBy(*groups, "present").agg(((lower + upper) / 2).alias("median"))
