@@ -87,6 +87,11 @@ def clean(typed_raw: DataFrame, profile: CleaningProfile, median_age: float) ->
     dropped; deduplication runs after the fills, so rows that become equal
     collapse, and before age is rounded, so silver can hold identical rows.
     """
+    return with_ages_filled(clean_without_ages(typed_raw, profile), median_age)
+
+
+def clean_without_ages(typed_raw: DataFrame, profile: CleaningProfile) -> DataFrame:
+    """The steps that each record can take alone: all but the filling of missing ages."""
     df = rename_columns(typed_raw.select(*RAW_FIELDS))
     df = parse_dates(df)
     if profile.normalize_columns:
@@ -94,11 +99,13 @@ def clean(typed_raw: DataFrame, profile: CleaningProfile, median_age: float) ->
     df = replace_sentinels(df, profile.sentinel_replacements)
     fills = {c: "unknown" for c in profile.unknown_fill_columns}
     fills.update({c: 0.0 for c in profile.zero_fill_columns})
-    fills["age"] = float(median_age)
     df = fill_values(df, fills)
     if profile.drop_missing_dates:
         df = df.where(F.col("transaction_date").isNotNull())
-    df = df.where(F.col("amount_spent").isNotNull())
-    df = df.distinct()
-    df = finalize_types(df)
-    return add_date_parts(df)
+    return df.where(F.col("amount_spent").isNotNull())
+
+
+def with_ages_filled(records: DataFrame, median_age: float) -> DataFrame:
+    """Silver rows from records cleaned but for their missing ages."""
+    df = fill_values(records, {"age": float(median_age)}).distinct()
+    return add_date_parts(finalize_types(df))
