@@ -7,8 +7,8 @@ A load runs in three phases so that it either writes everything or nothing:
    fresh ids and are written to a staging folder; then fact rows are resolved
    to ids through stored and staged members, rows whose transaction id is
    already stored are skipped, and the remaining rows are staged too;
-2. *validate*: the staged rows are checked against the star's constraints
-   (a new transaction id with two different rows, text widths, amount range,
+2. *validate*: the staged rows were checked against the star's constraints while
+   they were written (a new transaction id with two different rows, text widths, amount range,
    unresolved references); any violation rejects the load before a write;
 3. *append*: staged members are appended to the five dimensions, and the
    staged fact rows last, so a fact row never references a missing member.
@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmart.functions.bands import age_group
@@ -134,7 +134,8 @@ class GoldLoad:
         self.silver = silver
         self.stage_root = f"{warehouse.root}/_staging/{name or uuid.uuid4().hex[:12]}"
         self.staged = False
-        self._added: dict[str, int] | None = None
+        # Rows and violations of each staged table, counted while it was written.
+        self._counts: dict[str, dict[str, int]] = {}
 
     def staged_table(self, name: str) -> DataFrame:
         """Rows this load adds to a gold table, as staged."""
@@ -151,15 +152,35 @@ class GoldLoad:
             def task():
                 stored = self.warehouse.table(dim.table)
                 fresh = new_members_with_ids(members(rows, dim), stored, dim)
-                fresh.write.mode("overwrite").parquet(f"{self.stage_root}/{dim.table}")
+                too_long = {c: F.length(c) > width for table, c, width in TEXT_WIDTHS if table == dim.table}
+                self._write_staged(dim.table, fresh, too_long)
 
             return task
 
         # The five dimensions are independent: their jobs run side by side.
         run_concurrently([stage_members(dim) for dim in DIMENSIONS])
-        self.new_facts(rows).write.mode("overwrite").parquet(f"{self.stage_root}/{FACT_TABLE}")
+        same_id = Window.partitionBy("transaction_id")
+        facts = self.new_facts(rows).withColumn("rows_of_id", F.count(F.lit(1)).over(same_id))
+        checks = {
+            "null_id": F.col("transaction_id").isNull(),
+            "amount_range": F.col("amount_spent").isNull(),
+            "unresolved": F.greatest(*[F.col(d.fact_column).isNull() for d in DIMENSIONS]),
+            "conflicts": F.col("rows_of_id") > 1,
+        }
+        self._write_staged(FACT_TABLE, facts, checks)
         self.staged = True
 
+    def _write_staged(self, table: str, rows: DataFrame, checks: dict[str, Column]) -> None:
+        """Write a staged table and count, on the way, its rows and those that fail a check."""
+        seen = Observation()
+        failing = [F.count(F.when(fails, True)).alias(name) for name, fails in checks.items()]
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *failing)
+        counted.select(*GOLD_SCHEMAS[table].names).write.mode("overwrite").parquet(f"{self.stage_root}/{table}")
+        # Spark counts nothing if it finds beforehand that there are no rows.
+        if not seen.get and not self.staged_table(table).isEmpty():
+            raise RuntimeError(f"the staged rows of {table} were not checked")
+        self._counts[table] = {"rows": 0, **dict.fromkeys(checks, 0), **seen.get}
+
     def new_facts(self, rows: DataFrame) -> DataFrame:
         """Fact rows not stored yet, with their members' ids; the new members are staged.
 
@@ -176,47 +197,23 @@ class GoldLoad:
         return resolved.join(stored_ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
 
     def violations(self) -> list[str]:
-        """Constraint violations of the staged rows (empty when the load is valid).
-
-        Three independent checks run side by side: a summary of the staged
-        fact rows, transaction ids staged twice, and text widths of the new
-        members (all dimensions in one job)."""
-        facts = self.staged_table(FACT_TABLE)
-        ids = [d.fact_column for d in DIMENSIONS]
-
-        def summary():
-            row = facts.agg(
-                F.count_if(F.col("transaction_id").isNull()).alias("null_id"),
-                F.count_if(F.col("amount_spent").isNull()).alias("amount_range"),
-                F.count_if(F.greatest(*[F.col(c).isNull() for c in ids])).alias("unresolved"),
-            ).first()
-            out = []
-            if row["null_id"]:
-                out.append(f"{row['null_id']} fact rows without transaction_id")
-            if row["amount_range"]:
-                out.append(f"{row['amount_range']} amounts of {AMOUNT_LIMIT} or more in absolute value")
-            if row["unresolved"]:
-                out.append(f"{row['unresolved']} fact rows with an unresolved reference")
-            return out
-
-        def conflicts():
-            repeated = facts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        """Constraint violations of the staged rows (empty when the load is valid)."""
+        facts = self._counts[FACT_TABLE]
+        out = []
+        if facts["null_id"]:
+            out.append(f"{facts['null_id']} fact rows without transaction_id")
+        if facts["amount_range"]:
+            out.append(f"{facts['amount_range']} amounts of {AMOUNT_LIMIT} or more in absolute value")
+        if facts["unresolved"]:
+            out.append(f"{facts['unresolved']} fact rows with an unresolved reference")
+        if facts["conflicts"]:
+            repeated = self.staged_table(FACT_TABLE).groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
             sample = [r["transaction_id"] for r in repeated.limit(5).collect()]
-            return [f"transaction ids with two different fact rows, e.g. {sample}"] if sample else []
-
-        def widths():
-            checks = None
-            for table, column, width in TEXT_WIDTHS:
-                part = self.staged_table(table).agg(F.count_if(F.length(column) > width).alias("n")).select(
-                    F.lit(f"{table}.{column}").alias("column"), F.lit(width).alias("width"), "n"
-                )
-                checks = part if checks is None else checks.unionByName(part)
-            return [
-                f"{r['n']} {r['column']} values longer than {r['width']}"
-                for r in checks.where(F.col("n") > 0).collect()
-            ]
-
-        return [p for found in run_concurrently([summary, conflicts, widths]) for p in found]
+            out.append(f"transaction ids with two different fact rows, e.g. {sample}")
+        for table, column, width in TEXT_WIDTHS:
+            if self._counts[table][column]:
+                out.append(f"{self._counts[table][column]} {table}.{column} values longer than {width}")
+        return out
 
     def validate(self) -> None:
         if not self.staged:
@@ -226,7 +223,7 @@ class GoldLoad:
             raise LoadRejected("gold load rejected: " + "; ".join(problems))
 
     def _has_rows(self, table: str) -> bool:
-        return self._added is None or self._added[table] > 0
+        return self._counts[table]["rows"] > 0
 
     def append_dimensions(self, tables=None) -> None:
         chosen = [
@@ -241,22 +238,13 @@ class GoldLoad:
             self.warehouse.append(FACT_TABLE, self.staged_table(FACT_TABLE))
 
     def rows_added(self) -> dict[str, int]:
-        """Rows this load adds (or added) per table, counted in one job."""
-        if self._added is None:
-            counts = None
-            for name in GOLD_TABLES:
-                part = self.staged_table(name).agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(name).alias("t"), "n"
-                )
-                counts = part if counts is None else counts.unionByName(part)
-            self._added = {r["t"]: r["n"] for r in counts.collect()}
-        return dict(self._added)
+        """Rows this load adds (or added) per table."""
+        return {name: self._counts[name]["rows"] for name in GOLD_TABLES}
 
     def run(self) -> "GoldLoad":
         """Stage, validate, append members then facts (tables with nothing
         new are not written)."""
         self.validate()
-        self.rows_added()
         self.append_dimensions()
         self.append_fact()
         log.info("gold load appended staged rows from %s", self.stage_root)
