@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmart.llm.storage import read_documents
+from spendmart.llm.storage import drawn_rows, read_documents
 from spendmart.llm.texts import per_text, word_hashes, words_of
 
 PLACES = 1 << 18
@@ -81,11 +81,12 @@ def fit_model(examples: list[np.ndarray], good: np.ndarray, seed: int = 0) -> Qu
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
     """Fit to ``docs`` (doc_id, text) by ``labels`` (doc_id, quality). Labels
-    without a document or a value are passed over. Without any labels, all texts
-    score a half."""
+    without a document or a value are passed over. A repeated id counts once, with its
+    lowest label and its first text in order. Without any labels, all texts score a half."""
+    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     # At most max_labelled rows, so they can be broadcast.
-    drawn = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(max_labelled)
-    chosen = docs.join(F.broadcast(drawn), "doc_id").limit(2 * max_labelled)
+    found = docs.join(F.broadcast(drawn_rows(known, max_labelled, "doc_id")), "doc_id")
+    chosen = found.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
     examples = chosen.select("doc_id", per_text(features, "array<int>")("text").alias("found"), "quality")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.llm.isolation_forest import IsolationForest
-from spendmart.llm.storage import read_documents, stored
+from spendmart.llm.storage import drawn_rows, read_documents, stored
 from spendmart.llm.texts import per_text_fields, word_hashes, words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -76,7 +76,7 @@ def judge_statistics(counts: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     nothing."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = counts.withColumn("base_failed", failed)
-    drawn = counts.where("not base_failed").orderBy(F.xxhash64(doc_id, *STATISTICS)).limit(SAMPLE_ROWS)
+    drawn = drawn_rows(counts.where("not base_failed"), SAMPLE_ROWS, doc_id, *STATISTICS)
     sample = drawn.select(*STATISTICS).toPandas()
     if sample.empty:
         return counts.withColumn("anomaly", F.lit(None).cast("double")).withColumn("kept", ~F.col("base_failed"))
