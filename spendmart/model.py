@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 _TYPES = {
     "string": T.StringType(),
+    "binary": T.BinaryType(),
     "bigint": T.LongType(),
     "int": T.IntegerType(),
     "double": T.DoubleType(),
