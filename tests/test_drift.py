@@ -48,9 +48,21 @@ def assert_close(found, expected, most):
         assert got[key][3] == (distance if distance is None else pytest.approx(distance, abs=most)), key
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_distances_equal_those_of_all_values(spark, scale):
-    assert_close(delivery_drift(spark, data_dir(scale)), exact_drift(read_spend_raw(spark, data_dir(scale))), 0.01)
+def dealt(spark, files):
+    """The raw rows dealt to as many made-up deliveries, one a day."""
+    raw = read_spend_raw(spark, data_dir("sf0.01"))
+    place = (F.crc32(F.concat_ws("|", *RAW_FIELDS)) % files).cast("int")
+    landed = F.lit(datetime(2025, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(place)
+    return raw.withColumn("source_file", F.format_string("day-%d", place)).withColumn("landed_at", landed)
+
+
+def test_distances_equal_those_of_all_values(spark, tmp_path):
+    raw = dealt(spark, 6)
+    assert_close(drift_between_deliveries(add_profiles(raw, str(tmp_path))), exact_drift(raw), 0.01)
+
+
+def test_the_stored_deliveries_can_be_compared(spark):
+    assert_close(delivery_drift(spark, data_dir("sf0.001")), exact_drift(read_spend_raw(spark, data_dir("sf0.001"))), 0.01)
 
 
 def made_up(spark, name, day, rows):
@@ -77,8 +89,7 @@ def test_new_deliveries_join_the_stored_profiles(spark, tmp_path):
 
 
 def test_a_shifted_delivery_stands_out(spark, tmp_path):
-    raw = read_spend_raw(spark, data_dir("sf0.01"))
-    last = raw.agg(F.max(F.struct("landed_at", "source_file"))).first()[0]["source_file"]
+    raw, last = dealt(spark, 6), "day-5"
     dearer = F.when(F.col("source_file") == last, F.expr("cast(try_cast(Amount_spent as double) * 1.5 as string)")).otherwise(F.col("Amount_spent"))
     drift = drift_between_deliveries(add_profiles(raw.withColumn("Amount_spent", dearer), str(tmp_path))).where("column_name = 'Amount_spent'")
     distances = {r.source_file: r.distance for r in drift.collect() if r.distance is not None}
