@@ -80,19 +80,19 @@ def add_date_parts(df: DataFrame, column: str = "transaction_date") -> DataFrame
     )
 
 
-def clean(typed_raw: DataFrame, profile: CleaningProfile, median_age: float) -> DataFrame:
-    """Raw typed records (see ``typed_scan``) to silver rows.
+def clean(typed_raw: DataFrame, profile: CleaningProfile, median_age: float, *kept: str) -> DataFrame:
+    """Raw typed records (see ``typed_scan``) to silver rows, with the columns ``kept``.
 
     Order matters: the median is taken by the caller before any row is
     dropped; deduplication runs after the fills, so rows that become equal
     collapse, and before age is rounded, so silver can hold identical rows.
     """
-    return with_ages_filled(clean_without_ages(typed_raw, profile), median_age)
+    return with_ages_filled(clean_without_ages(typed_raw, profile, *kept), median_age)
 
 
-def clean_without_ages(typed_raw: DataFrame, profile: CleaningProfile) -> DataFrame:
+def clean_without_ages(typed_raw: DataFrame, profile: CleaningProfile, *kept: str) -> DataFrame:
     """The steps that each record can take alone: all but the filling of missing ages."""
-    df = rename_columns(typed_raw.select(*RAW_FIELDS))
+    df = rename_columns(typed_raw.select(*RAW_FIELDS, *kept))
     df = parse_dates(df)
     if profile.normalize_columns:
         df = normalize_columns(df, profile.normalize_columns, profile.title_case_columns)

@@ -75,12 +75,12 @@ def assign_ids(members: DataFrame, keys, id_column: str, start: int, buckets: in
     return numbered.drop("_bucket")
 
 
-def new_members_with_ids(candidates: DataFrame, stored: DataFrame, dim: Dimension) -> DataFrame:
+def new_members_with_ids(candidates: DataFrame, stored: DataFrame, dim: Dimension, *kept: str) -> DataFrame:
     """Unseen members of a dimension with fresh ids above the stored ones,
-    in table column order."""
-    fresh = unseen_members(candidates.select(*dim.attributes), stored, dim.natural_key)
+    in table column order, then the columns ``kept``."""
+    fresh = unseen_members(candidates.select(*dim.attributes, *kept), stored, dim.natural_key)
     start = next_id(stored, dim.id_column)
-    return assign_ids(fresh, dim.natural_key, dim.id_column, start).select(*dim.columns)
+    return assign_ids(fresh, dim.natural_key, dim.id_column, start).select(*dim.columns, *kept)
 
 
 def lookup_ids(rows: DataFrame, dim_rows: DataFrame, dim: Dimension) -> DataFrame:

@@ -15,15 +15,21 @@ A load runs in three phases so that it either writes everything or nothing:
 
 A load stopped between appends is finished by running it again: stored
 members keep their ids and only what is still missing is staged and added.
+
+Deliveries that follow one another are staged together, each as the load of its own that
+it would be after those before it. So many small deliveries take few jobs.
 """
 
 from __future__ import annotations
 
+import copy
 import logging
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendmart.functions.bands import age_group
 from spendmart.functions.parsing import to_cents
@@ -59,7 +65,13 @@ def fact_rows(silver: DataFrame) -> DataFrame:
     """Fact rows a load would write, with natural attributes instead of ids:
     age band added, amounts in cents, rows identical in all twelve columns
     collapsed. A transaction id may still appear twice if its rows differ."""
-    rows = silver.select(
+    return priced_rows(silver).distinct()
+
+
+def priced_rows(silver: DataFrame, *kept: str) -> DataFrame:
+    """Silver rows as :func:`fact_rows` has them, but each for itself, with the columns ``kept``."""
+    return silver.select(
+        *kept,
         "transaction_id",
         F.col("transaction_date").alias("full_date"),
         "gender",
@@ -73,20 +85,16 @@ def fact_rows(silver: DataFrame) -> DataFrame:
         "segment",
         to_cents("amount_spent").alias("amount_spent"),
     )
-    return rows.distinct()
 
 
 def date_members(rows: DataFrame, column: str = "full_date") -> DataFrame:
     """One member per distinct timestamp (null included) with calendar parts."""
-    dates = rows.select(F.col(column).alias("full_date")).distinct()
+    return with_date_parts(rows.select(F.col(column).alias("full_date")).distinct())
+
+
+def with_date_parts(dates: DataFrame) -> DataFrame:
     ts = F.col("full_date")
-    return dates.select(
-        "full_date",
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
-        F.dayofmonth(ts).alias("day"),
-        F.quarter(ts).alias("quarter"),
-    )
+    return dates.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts), "quarter": F.quarter(ts)})
 
 
 def profile_members(rows: DataFrame) -> DataFrame:
@@ -126,32 +134,63 @@ def wide_view(star: Star) -> DataFrame:
 
 
 class GoldLoad:
-    """One insert-only load of silver rows into a warehouse (see module doc)."""
+    """One insert-only load of silver rows into a warehouse (see module doc).
 
-    def __init__(self, warehouse: Warehouse, silver: DataFrame, name: str | None = None):
+    If silver has a column ``delivery``, these are loads of several deliveries in its order:
+    the first one that has a transaction id or a new member brings it. With ``apart``, their
+    rows are staged in folders of their own, and :meth:`of` gives each delivery's load."""
+
+    def __init__(self, warehouse: Warehouse, silver: DataFrame, apart: bool = False):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.silver = silver
-        self.stage_root = f"{warehouse.root}/_staging/{name or uuid.uuid4().hex[:12]}"
+        self.stage_root = f"{warehouse.root}/_staging/{uuid.uuid4().hex[:12]}"
         self.staged = False
+        self.apart = apart
+        self.delivery: str | None = None
         # Rows and violations of each staged table, counted while it was written.
         self._counts: dict[str, dict[str, int]] = {}
+        self._rows_of: dict[str, dict[str, int]] | None = None
+
+    def staged_folder(self, name: str) -> str:
+        """Where the rows are staged that this load adds to a gold table."""
+        return f"{self.stage_root}/{name}" + (f"/delivery={self.delivery}" if self.delivery else "")
 
     def staged_table(self, name: str) -> DataFrame:
-        """Rows this load adds to a gold table, as staged."""
-        return self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(f"{self.stage_root}/{name}")
+        """Rows this load adds to a gold table, as staged; with their ``delivery`` if they are staged apart."""
+        schema = GOLD_SCHEMAS[name]
+        if self.apart and not self.delivery:
+            schema = T.StructType([*schema.fields, T.StructField("delivery", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.staged_folder(name))
+
+    def of(self, delivery: str) -> "GoldLoad":
+        """The load of one delivery, once all are validated and staged apart."""
+        if self._rows_of is None:
+            tables = {name: self.staged_table(name).groupBy("delivery").count() for name in GOLD_TABLES}
+            counted = run_concurrently([rows.collect for rows in tables.values()])
+            self._rows_of = {name: {r["delivery"]: r["count"] for r in rows} for name, rows in zip(tables, counted)}
+        one = copy.copy(self)
+        one.delivery = delivery
+        one._counts = {name: counts | {"rows": self._rows_of[name].get(delivery, 0)} for name, counts in self._counts.items()}
+        return one
 
     def stage(self) -> None:
-        # Fact rows (silver deduplicated to the twelve fact columns) are
-        # written once; members and lookups read them from there.
+        # The rows are written once; members and lookups read them from there.
         rows_path = f"{self.stage_root}/_fact_rows"
-        fact_rows(self.silver).write.mode("overwrite").parquet(rows_path)
+        several = [c for c in self.silver.columns if c == "delivery"]
+        priced_rows(self.silver, *several).write.mode("overwrite").parquet(rows_path)
         rows = self.spark.read.parquet(rows_path)
 
+        def candidates(dim: Dimension) -> DataFrame:
+            if not several:
+                return members(rows, dim)
+            first = rows.groupBy(*dim.natural_key).agg(F.min("delivery").alias("delivery"))
+            return with_date_parts(first) if dim is DIM_DATE else first
+
         def stage_members(dim: Dimension):
             def task():
                 stored = self.warehouse.table(dim.table)
-                fresh = new_members_with_ids(members(rows, dim), stored, dim)
+                fresh = new_members_with_ids(candidates(dim), stored, dim, *several)
                 too_long = {c: F.length(c) > width for table, c, width in TEXT_WIDTHS if table == dim.table}
                 self._write_staged(dim.table, fresh, too_long)
 
@@ -160,7 +199,10 @@ class GoldLoad:
         # The five dimensions are independent: their jobs run side by side.
         run_concurrently([stage_members(dim) for dim in DIMENSIONS])
         same_id = Window.partitionBy("transaction_id")
-        facts = self.new_facts(rows).withColumn("rows_of_id", F.count(F.lit(1)).over(same_id))
+        facts = self.new_facts(rows)
+        if several:
+            facts = facts.withColumn("first", F.min("delivery").over(same_id)).where("delivery = first")
+        facts = facts.withColumn("rows_of_id", F.count(F.lit(1)).over(same_id))
         checks = {
             "null_id": F.col("transaction_id").isNull(),
             "amount_range": F.col("amount_spent").isNull(),
@@ -173,9 +215,12 @@ class GoldLoad:
     def _write_staged(self, table: str, rows: DataFrame, checks: dict[str, Column]) -> None:
         """Write a staged table and count, on the way, its rows and those that fail a check."""
         seen = Observation()
+        apart = ["delivery"] if self.apart else []
+        if apart:
+            rows = rows.hint("rebalance", *apart)
         failing = [F.count(F.when(fails, True)).alias(name) for name, fails in checks.items()]
-        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *failing)
-        counted.select(*GOLD_SCHEMAS[table].names).write.mode("overwrite").parquet(f"{self.stage_root}/{table}")
+        counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"), *failing).select(*GOLD_SCHEMAS[table].names, *apart)
+        counted.write.mode("overwrite").partitionBy(*apart).parquet(self.staged_folder(table))
         # Spark counts nothing if it finds beforehand that there are no rows.
         if not seen.get and not self.staged_table(table).isEmpty():
             raise RuntimeError(f"the staged rows of {table} were not checked")
@@ -186,15 +231,18 @@ class GoldLoad:
 
         Only the date dimension grows with the fact, so only it is reduced to the
         rows' own dates first. Spark broadcasts the others, and no fact row is
-        shuffled by one of their few values."""
+        shuffled by one of their few values. They come first, so that only ids, dates
+        and amounts are shuffled, and rows that are alike are found by their ids."""
         resolved = rows
-        for dim in DIMENSIONS:
-            known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table))
+        for dim in sorted(DIMENSIONS, key=lambda d: d is DIM_DATE):
+            known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table).select(*dim.columns))
             if dim is DIM_DATE:
                 known = with_keys_of(known, rows.select(*dim.natural_key).distinct(), dim.natural_key)
             resolved = lookup_ids(resolved, known, dim)
         stored_ids = with_keys_of(self.warehouse.table(FACT_TABLE).select("transaction_id"), rows, ["transaction_id"])
-        return resolved.join(stored_ids, "transaction_id", "left_anti").select(*FACT_COLUMNS)
+        columns = [*FACT_COLUMNS, *(c for c in rows.columns if c == "delivery")]
+        by_id = resolved.select(*columns).repartition("transaction_id")
+        return by_id.join(stored_ids, "transaction_id", "left_anti").select(*columns).distinct()
 
     def violations(self) -> list[str]:
         """Constraint violations of the staged rows (empty when the load is valid)."""
@@ -241,6 +289,10 @@ class GoldLoad:
         """Rows this load adds (or added) per table."""
         return {name: self._counts[name]["rows"] for name in GOLD_TABLES}
 
+    def added_folders(self) -> dict[str, str]:
+        """The folders with the rows that this load adds, by table."""
+        return {name: self.staged_folder(name) for name in GOLD_TABLES if self._has_rows(name)}
+
     def run(self) -> "GoldLoad":
         """Stage, validate, append members then facts (tables with nothing
         new are not written)."""
@@ -251,6 +303,30 @@ class GoldLoad:
         return self
 
 
+def staged_in_order(
+    warehouse: Warehouse, deliveries: list, silver_of: Callable[[list], DataFrame], apart: bool = False
+) -> Iterator[tuple[list, GoldLoad]]:
+    """Validated loads of ``deliveries``, and which of them each load has; it must be appended
+    before the next is asked for.
+
+    It is one load if all are valid. Else they are halved until the first delivery that fails
+    stands alone: those before it are loaded, and its failure is raised."""
+    if not deliveries:
+        return
+    try:
+        load = GoldLoad(warehouse, silver_of(deliveries), apart)
+        load.validate()
+    except Exception as failure:
+        if len(deliveries) == 1:
+            raise
+        log.warning("%d deliveries can't be loaded together: %s", len(deliveries), failure)
+        half = len(deliveries) // 2
+        yield from staged_in_order(warehouse, deliveries[:half], silver_of, apart)
+        yield from staged_in_order(warehouse, deliveries[half:], silver_of, apart)
+    else:
+        yield deliveries, load
+
+
 def load(warehouse: Warehouse, silver: DataFrame) -> dict[str, int]:
     """Insert-only load of ``silver`` into ``warehouse``; returns rows added per table."""
     return GoldLoad(warehouse, silver).run().rows_added()

@@ -1,22 +1,23 @@
 """Daily replay of deliveries into the star, and a monthly aggregate kept up
 to date by each load instead of being recomputed from the whole fact.
 
-Days are loaded one after another because each day's load depends on the
-star the earlier days left (which ids are stored, which members exist). The
-loop runs over landing days, a small ordered list; every load is a
-distributed job.
+Each day's load depends on the star the earlier days left (which ids are stored,
+which members exist). The days are cleaned, resolved and checked together, by the
+rule that the earliest day with an id or a new member brings it. Then each day's
+rows are appended as a load of its own, in day order.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmart.model import FACT_TABLE
-from spendmart.plans.gold import GoldLoad, wide_view
-from spendmart.plans.silver import build_silver
+from spendmart.plans.gold import staged_in_order, wide_view
+from spendmart.plans.silver import build_silver_of_each
 from spendmart.plans.sql_text import ordered_load_sql
 from spendmart.session import literal_table, new_work_dir
 from spendmart.sources.raw import read_spend_raw
@@ -34,6 +35,12 @@ def landing_days(raw: DataFrame) -> list:
     return [r["day"] for r in days.collect()]
 
 
+def silver_of_days(raw: DataFrame, days: list) -> DataFrame:
+    """Silver rows of some landing days, each cleaned alone, with the day as their ``delivery``."""
+    day = F.to_date("landed_at")
+    return build_silver_of_each(raw.where(day.isin(days)).withColumn("delivery", day.cast("string")))
+
+
 def monthly_aggregate(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Total spend and fact rows per (year, month) of the referenced date."""
     per_date = fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
@@ -115,13 +122,12 @@ def replay_daily(
     finished by running it again."""
     if aggregate is not None:
         aggregate.catch_up(warehouse.star())
-    for day in landing_days(raw):
-        rows = raw.where(F.to_date("landed_at") == F.lit(day))
-        load = GoldLoad(warehouse, build_silver(rows), name=f"day-{day}")
-        load.run()
-        if aggregate is not None:
-            aggregate.add_fact_rows(load.staged_table(FACT_TABLE), warehouse.table("dim_date"))
-        log.info("loaded landing day %s", day)
+    for days, loads in staged_in_order(warehouse, landing_days(raw), partial(silver_of_days, raw), apart=True):
+        for day in map(str, days):
+            load = loads.of(day).run()
+            if aggregate is not None:
+                aggregate.add_fact_rows(load.staged_table(FACT_TABLE), warehouse.table("dim_date"))
+            log.info("loaded landing day %s", day)
     return warehouse
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
 from spendmart.operators.cleaning import clean, raw_age_median
+from spendmart.operators.quantiles import median_from_counts
 from spendmart.plans.sql_text import SILVER_EXTENDED_ROWS_SQL, SILVER_ROWS_SQL
 from spendmart.session import application_id, new_work_dir
 from spendmart.sources.raw import read_spend_raw, typed_scan, whole_records
@@ -43,6 +44,19 @@ def build_silver(raw: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) ->
     return clean(typed, profile, median).select(*[f.name for f in SILVER_SCHEMA.fields])
 
 
+def build_silver_of_each(raw: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Lazy silver rows of several deliveries, told apart by the column ``delivery``. Each
+    is cleaned as :func:`build_silver` cleans it alone, with its own median age."""
+    typed = typed_scan(whole_records(raw), "delivery")
+    ages = typed.groupBy("delivery", F.col("Age").alias("age")).agg(F.count(F.lit(1)).alias("n"))
+    medians = median_from_counts(ages, "age", "n", ["delivery"]).select("delivery", "median")
+    if not raw.select("delivery").distinct().join(medians, "delivery", "left_anti").isEmpty():
+        raise MissingAgesError("silver: a delivery has no age to take a median")
+    filled = typed.join(F.broadcast(medians), "delivery").withColumn("Age", F.coalesce("Age", "median"))
+    # No age is missing any more, so the median given here fills none.
+    return clean(filled, profile, 0.0, "delivery").select("delivery", *SILVER_SCHEMA.names)
+
+
 def write_silver(silver: DataFrame, path: str) -> DataFrame:
     """Replace the silver table at ``path`` and return it read back."""
     silver.write.mode("overwrite").parquet(path)
