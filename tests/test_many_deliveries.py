@@ -9,6 +9,7 @@ from spendmart.plans.gold import GoldLoad, LoadRejected, wide_view
 from spendmart.plans.replay import replay_daily
 from spendmart.session import new_work_dir
 from spendmart.sources.warehouse import Warehouse
+from spendmart.streaming.deliveries import load_deliveries
 
 
 def made_up_raw(spark, *more):
@@ -52,3 +53,11 @@ def test_days_before_a_failing_one_are_loaded(spark):
         replay_daily(spark, raw, warehouse)
     assert found(warehouse) == {1: LOADED[1], 2: LOADED[2]}
     assert {r["state_name"] for r in warehouse.table("dim_location").collect()} == {"Ohio", "Utah", "Iowa"}
+
+
+def test_files_of_a_batch_are_staged_together(spark, staged):
+    work = new_work_dir(spark, "test-files")
+    warehouse = Warehouse.create(spark, f"{work}/star")
+    made_up_raw(spark).coalesce(1).write.parquet(f"{work}/landing")
+    load_deliveries(spark, f"{work}/landing", warehouse, f"{work}/batches", f"{work}/checkpoint")
+    assert len(staged) == 1 and found(warehouse) == LOADED
