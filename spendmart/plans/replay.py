@@ -41,13 +41,14 @@ def silver_of_days(raw: DataFrame, days: list) -> DataFrame:
     return build_silver_of_each(raw.where(day.isin(days)).withColumn("delivery", day.cast("string")))
 
 
-def monthly_aggregate(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Total spend and fact rows per (year, month) of the referenced date."""
-    per_date = fact.where(F.col("date_id").isNotNull()).groupBy("date_id").agg(
+def monthly_aggregate(fact: DataFrame, dim_date: DataFrame, *by: str) -> DataFrame:
+    """Total spend and fact rows per (year, month) of the referenced date, and per value of
+    the fact's columns ``by``."""
+    per_date = fact.where(F.col("date_id").isNotNull()).groupBy("date_id", *by).agg(
         F.sum("amount_spent").alias("total"), F.count(F.lit(1)).alias("n")
     )
     joined = per_date.join(dim_date.select("date_id", "year", "month"), "date_id")
-    return joined.groupBy("year", "month").agg(
+    return joined.groupBy("year", "month", *by).agg(
         F.sum("total").cast("decimal(38,2)").alias("total_spent"), F.sum("n").cast("bigint").alias("transactions")
     )
 
@@ -105,12 +106,11 @@ class MonthlyAggregate:
         if stored != covered:
             self._add_version(monthly_aggregate(star.fact, star.dim_date), version + 1, stored)
 
-    def add_fact_rows(self, new_facts: DataFrame, dim_date: DataFrame) -> None:
-        """Fold newly written fact rows into the aggregate."""
-        added = new_facts.count()
+    def add_fact_rows(self, added: int, new_months: DataFrame) -> None:
+        """Fold ``added`` newly written fact rows into the aggregate, given as their months."""
         if added:
             version, covered, months = self._latest()
-            self._add_version(merge_monthly(months, monthly_aggregate(new_facts, dim_date)), version + 1, covered + added)
+            self._add_version(merge_monthly(months, new_months), version + 1, covered + added)
 
 
 def replay_daily(
@@ -123,10 +123,15 @@ def replay_daily(
     if aggregate is not None:
         aggregate.catch_up(warehouse.star())
     for days, loads in staged_in_order(warehouse, landing_days(raw), partial(silver_of_days, raw), apart=True):
+        if aggregate is not None:
+            dates = warehouse.table("dim_date").unionByName(loads.staged_table("dim_date").drop("delivery"))
+            months = f"{loads.stage_root}/_months"
+            monthly_aggregate(loads.staged_table(FACT_TABLE), dates, "delivery").coalesce(1).write.parquet(months)
+            months = spark.read.schema(f"{MONTHLY_SCHEMA}, delivery string").parquet(months)
         for day in map(str, days):
             load = loads.of(day).run()
             if aggregate is not None:
-                aggregate.add_fact_rows(load.staged_table(FACT_TABLE), warehouse.table("dim_date"))
+                aggregate.add_fact_rows(load.rows_added()[FACT_TABLE], months.where(F.col("delivery") == day).drop("delivery"))
             log.info("loaded landing day %s", day)
     return warehouse
 

@@ -6,7 +6,7 @@ import pytest
 
 from spendmart.model import RAW_SCHEMA
 from spendmart.plans.gold import GoldLoad, LoadRejected, wide_view
-from spendmart.plans.replay import replay_daily
+from spendmart.plans.replay import MonthlyAggregate, replay_daily
 from spendmart.session import new_work_dir
 from spendmart.sources.warehouse import Warehouse
 from spendmart.streaming.deliveries import load_deliveries
@@ -41,9 +41,12 @@ LOADED = {1: ("Ohio", 30), 2: ("Iowa", 50), 3: ("Ohio", 30), 4: ("Ohio", 20), 5:
 def test_days_are_staged_together_and_added_one_by_one(spark, staged):
     work = new_work_dir(spark, "test-days")
     warehouse = Warehouse.create(spark, f"{work}/star")
-    replay_daily(spark, made_up_raw(spark), warehouse)
+    aggregate = MonthlyAggregate(spark, f"{work}/monthly")
+    replay_daily(spark, made_up_raw(spark), warehouse, aggregate)
     assert len(staged) == 1 and found(warehouse) == LOADED
     assert warehouse.table("dim_location").count() == 3
+    assert [tuple(map(float, r)) for r in aggregate.current().collect()] == [(2025, 1, 50, 5)]
+    assert aggregate._latest()[:2] == (4, 5)
 
 
 def test_days_before_a_failing_one_are_loaded(spark):
