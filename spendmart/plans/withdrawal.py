@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from spendmart.functions.text import is_missing
 from spendmart.model import DEFAULT_PROFILE, DIMENSIONS, FACT_TABLE, SILVER_SCHEMA
 from spendmart.operators.cleaning import clean
 from spendmart.operators.quantiles import median_from_counts
-from spendmart.plans.gold import GoldLoad, wide_view
-from spendmart.plans.replay import DAILY_LOADS_SQL, landing_days
-from spendmart.plans.silver import build_silver
+from spendmart.plans.gold import GoldLoad, staged_in_order, wide_view
+from spendmart.plans.replay import DAILY_LOADS_SQL, landing_days, silver_of_days
 from spendmart.session import new_work_dir
 from spendmart.sources.load_log import LoggedWarehouse
 from spendmart.sources.raw import read_spend_raw, typed_scan
@@ -27,11 +27,9 @@ log = logging.getLogger("spendmart.withdrawal")
 def load_days(raw: DataFrame, warehouse: LoggedWarehouse) -> None:
     """One load per landing day, in day order, each cleaned alone. Days that the log
     has are passed over, so a stopped run is finished by running it again."""
-    for day in landing_days(raw):
-        if str(day) not in warehouse.loads():
-            load = GoldLoad(warehouse, build_silver(raw.where(F.to_date("landed_at") == F.lit(day))))
-            load.validate()
-            warehouse.add_load(str(day), load.stage_root, load.rows_added())
+    new = [day for day in landing_days(raw) if str(day) not in warehouse.loads()]
+    for days, loads in staged_in_order(warehouse, new, partial(silver_of_days, raw), apart=True):
+        warehouse.add_loads({day: loads.of(day).added_folders() for day in map(str, days)})
 
 
 def _delivered_again(raw: DataFrame, removed: DataFrame, days: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmart.model import GOLD_SCHEMAS, GOLD_TABLES
+from spendmart.model import GOLD_SCHEMAS
 from spendmart.session import literal_table
 from spendmart.sources.raw import table_path
 from spendmart.sources.warehouse import Warehouse
@@ -55,15 +55,19 @@ class LoggedWarehouse(Warehouse):
     def record(self, changes: list[tuple[str, str, str, bool]]) -> None:
         """Add a version to the log: (load, table, folder, live), with an empty table and folder for
         the load as a whole."""
-        version = max((e[0] for e in self.events()), default=0) + 1
-        rows = [(version, *change) for change in changes]
+        self._write([changes])
+
+    def _write(self, versions: list[list[tuple[str, str, str, bool]]]) -> None:
+        """Add versions to the log, all in one file."""
+        last = max((e[0] for e in self.events()), default=0)
+        rows = [(number, *change) for number, changes in enumerate(versions, last + 1) for change in changes]
         literal_table(self.spark, rows, EVENTS).coalesce(1).write.mode("append").parquet(self.log_folder)
         self._events = None
 
-    def add_load(self, name: str, stage_root: str, added: dict[str, int]) -> None:
-        """Let the rows that a load staged count."""
-        tables = [(name, table, f"{stage_root}/{table}", True) for table in GOLD_TABLES if added[table]]
-        self.record([*tables, (name, "", "", True)])
+    def add_loads(self, loads: dict[str, dict[str, str]]) -> None:
+        """Let the rows that loads staged count: by load, in order, the folder of each table that
+        it adds rows to. Every load is a version of its own."""
+        self._write([[*((name, table, folder, True) for table, folder in folders.items()), (name, "", "", True)] for name, folders in loads.items()])
 
     def without(self, folders: list[str]) -> "LoggedWarehouse":
         """The same star for reading, without the rows of some folders."""
@@ -79,4 +83,4 @@ class LoggedWarehouse(Warehouse):
         return self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(*folders)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        raise TypeError("rows are added with add_load(), which logs them")
+        raise TypeError("rows are added with add_loads(), which logs them")

@@ -1,13 +1,15 @@
 """Deliveries loaded together end as if each had been loaded after the one before it."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from spendmart.model import RAW_SCHEMA
 from spendmart.plans.gold import GoldLoad, LoadRejected, wide_view
 from spendmart.plans.replay import MonthlyAggregate, replay_daily
+from spendmart.plans.withdrawal import load_days
 from spendmart.session import new_work_dir
+from spendmart.sources.load_log import LoggedWarehouse
 from spendmart.sources.warehouse import Warehouse
 from spendmart.streaming.deliveries import load_deliveries
 
@@ -58,6 +60,13 @@ def test_days_before_a_failing_one_are_loaded(spark):
     assert {r["state_name"] for r in warehouse.table("dim_location").collect()} == {"Ohio", "Utah", "Iowa"}
 
 
+def test_logged_days_are_staged_together_with_a_version_each(spark, staged):
+    warehouse = LoggedWarehouse.create(spark, new_work_dir(spark, "test-logged-days"))
+    load_days(made_up_raw(spark), warehouse)
+    assert len(staged) == 1 and found(warehouse) == LOADED
+    assert [e[:2] for e in warehouse.events() if not e[2]] == [(n, str(date(2025, 3, n))) for n in range(1, 5)]
+
+
 def test_files_of_a_batch_are_staged_together(spark, staged):
     work = new_work_dir(spark, "test-files")
     warehouse = Warehouse.create(spark, f"{work}/star")
