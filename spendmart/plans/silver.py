@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from spendmart.functions.parsing import parse_number
 from spendmart.model import DEFAULT_PROFILE, EXTENDED_PROFILE, SILVER_SCHEMA, CleaningProfile
-from spendmart.operators.cleaning import clean, raw_age_median
+from spendmart.operators.cleaning import clean
 from spendmart.operators.quantiles import median_from_counts
 from spendmart.plans.sql_text import SILVER_EXTENDED_ROWS_SQL, SILVER_ROWS_SQL
 from spendmart.session import application_id, new_work_dir
@@ -31,17 +32,24 @@ class MissingAgesError(ValueError):
     """No raw age is present, so there is no median to fill ages with."""
 
 
+def raw_ages(records: DataFrame) -> DataFrame:
+    """Ages in raw records and how often each comes. They have few texts, so these are
+    counted first and only then parsed."""
+    texts = records.groupBy("Age").agg(F.count(F.lit(1)).alias("n"))
+    return texts.select(parse_number("Age").alias("age"), "n")
+
+
 def build_silver(raw: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:
     """Lazy silver rows from raw records (lineage columns are ignored).
 
     Runs one job to take the exact median of the raw ages; fails when no age
     is present, or when a delivered CSV line can't be split into its fields.
     """
-    typed = typed_scan(whole_records(raw))
-    present, median = raw_age_median(typed)
-    if present == 0:
+    records = whole_records(raw)
+    middle = median_from_counts(raw_ages(records), "age", "n").first()
+    if middle is None:
         raise MissingAgesError("silver: no age is present to take a median")
-    return clean(typed, profile, median).select(*[f.name for f in SILVER_SCHEMA.fields])
+    return clean(typed_scan(records), profile, middle["median"]).select(*[f.name for f in SILVER_SCHEMA.fields])
 
 
 def build_silver_of_each(raw: DataFrame, profile: CleaningProfile = DEFAULT_PROFILE) -> DataFrame:

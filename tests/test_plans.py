@@ -10,7 +10,7 @@ import pytest
 from helpers import data_dir
 
 from spendmart.plans import gold, star_queries
-from spendmart.plans.silver import build_silver
+from spendmart.plans.silver import build_silver, raw_ages
 from spendmart.sources.raw import read_spend_raw
 from spendmart.sources.warehouse import Warehouse
 
@@ -59,3 +59,9 @@ def test_a_load_shuffles_no_fact_row_for_a_small_dimension(spark, folder, tmp_pa
     for key in ("state_name", "payment_method", "segment", "gender"):
         moved = [s for s in shuffles if f"hashpartitioning({key}" in s or f"hashpartitioning(coalesce({key}" in s]
         assert not any("transaction_id" in s.split("Arguments")[0] for s in moved), moved
+
+
+def test_ages_are_parsed_once_per_text(spark, folder):
+    text = formatted(raw_ages(read_spend_raw(spark, folder)))
+    assert re.findall(r"Keys \[1\]: \[(\w+)#", text)[0] == "Age"
+    assert "ReadSchema: struct<Age:string>" in text
