@@ -61,6 +61,16 @@ def test_a_load_shuffles_no_fact_row_for_a_small_dimension(spark, folder, tmp_pa
         assert not any("transaction_id" in s.split("Arguments")[0] for s in moved), moved
 
 
+def test_a_load_shuffles_fact_rows_without_their_texts(spark, folder, tmp_path):
+    load = gold.GoldLoad(Warehouse.create(spark, str(tmp_path), base=folder), build_silver(read_spend_raw(spark, folder)))
+    load.stage()
+    text = formatted(load.new_facts(spark.read.parquet(f"{load.stage_root}/_fact_rows")))
+    moved = [node.split("Arguments")[0] for node in text.split("\n\n") if re.match(r"\(\d+\) Exchange", node)]
+    rows = [columns for columns in moved if "transaction_id" in columns and "amount_spent" in columns]
+    assert rows
+    assert not any(name in columns for columns in rows for name in ("state_name", "payment_method", "gender", "age_group"))
+
+
 def test_ages_are_parsed_once_per_text(spark, folder):
     text = formatted(raw_ages(read_spend_raw(spark, folder)))
     assert re.findall(r"Keys \[1\]: \[(\w+)#", text)[0] == "Age"
