@@ -88,9 +88,13 @@ def lookup_ids(rows: DataFrame, dim_rows: DataFrame, dim: Dimension) -> DataFram
 
     A natural key held by several members (several null members are legal
     under a unique constraint, and the profile has none) resolves to its
-    smallest id, so a lookup never multiplies rows."""
-    keys = list(dim.natural_key)
-    cond = null_safe_condition("r", "d", keys)
-    resolved = dim_rows.groupBy(*keys).agg(F.min(dim.id_column).alias(dim.id_column))
-    joined = rows.alias("r").join(resolved.alias("d"), cond, "left")
+    smallest id, so a lookup never multiplies rows.
+
+    Keys are compared as structs, which are equal if their nulls are: so the members stay
+    where the grouping put them. Rows aren't shuffled for a dimension that fits into memory."""
+    key = F.struct(*dim.natural_key).alias("key")
+    resolved = dim_rows.groupBy(key).agg(F.min(dim.id_column).alias(dim.id_column))
+    if not dim.grows_with_fact:
+        resolved = F.broadcast(resolved)
+    joined = rows.alias("r").join(resolved.alias("d"), F.struct(*[F.col(f"r.{k}") for k in dim.natural_key]) == F.col("d.key"), "left")
     return joined.select("r.*", F.col(f"d.{dim.id_column}").alias(dim.id_column))

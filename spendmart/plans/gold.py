@@ -26,6 +26,8 @@ import copy
 import logging
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -123,14 +125,16 @@ def members_with_rows(silver: DataFrame, column: str) -> DataFrame:
     return silver.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def wide_view(star: Star) -> DataFrame:
+def wide_view(star: Star, *kept: str) -> DataFrame:
     """Every fact row with the natural attributes of its five dimensions;
-    attributes are null where a reference is null or unmatched."""
+    attributes are null where a reference is null or unmatched. Columns ``kept`` of
+    the fact follow."""
     out = star.fact
     for dim in DIMENSIONS:
         attrs = [a for a in dim.attributes if a in FACT_ROW_NAMES]
-        out = out.join(star.dimension(dim.table).select(dim.id_column, *attrs), dim.fact_column, "left")
-    return out.select(*FACT_ROW_NAMES)
+        known = star.dimension(dim.table).select(dim.id_column, *attrs)
+        out = out.join(known if dim.grows_with_fact else F.broadcast(known), dim.fact_column, "left")
+    return out.select(*FACT_ROW_NAMES, *kept)
 
 
 class GoldLoad:
@@ -138,15 +142,19 @@ class GoldLoad:
 
     If silver has a column ``delivery``, these are loads of several deliveries in its order:
     the first one that has a transaction id or a new member brings it. With ``apart``, their
-    rows are staged in folders of their own, and :meth:`of` gives each delivery's load."""
+    rows are staged in folders of their own, and :meth:`of` gives each delivery's load.
 
-    def __init__(self, warehouse: Warehouse, silver: DataFrame, apart: bool = False):
+    Silver that is ``stored`` is read where it lies; else its rows are written once before
+    members and lookups read them."""
+
+    def __init__(self, warehouse: Warehouse, silver: DataFrame, apart: bool = False, stored: bool = False):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.silver = silver
         self.stage_root = f"{warehouse.root}/_staging/{uuid.uuid4().hex[:12]}"
         self.staged = False
         self.apart = apart
+        self.stored = stored
         self.delivery: str | None = None
         # Rows and violations of each staged table, counted while it was written.
         self._counts: dict[str, dict[str, int]] = {}
@@ -175,22 +183,23 @@ class GoldLoad:
         return one
 
     def stage(self) -> None:
-        # The rows are written once; members and lookups read them from there.
-        rows_path = f"{self.stage_root}/_fact_rows"
         several = [c for c in self.silver.columns if c == "delivery"]
-        priced_rows(self.silver, *several).write.mode("overwrite").parquet(rows_path)
-        rows = self.spark.read.parquet(rows_path)
+        rows = priced_rows(self.silver, *several)
+        if not self.stored:
+            rows_path = f"{self.stage_root}/_fact_rows"
+            rows.write.mode("overwrite").parquet(rows_path)
+            rows = self.spark.read.parquet(rows_path)
 
         def candidates(dim: Dimension) -> DataFrame:
-            if not several:
-                return members(rows, dim)
-            first = rows.groupBy(*dim.natural_key).agg(F.min("delivery").alias("delivery"))
-            return with_date_parts(first) if dim is DIM_DATE else first
+            keys = rows.select(*dim.natural_key, *several)
+            return keys.groupBy(*dim.natural_key).agg(F.min("delivery").alias("delivery")) if several else keys.distinct()
 
         def stage_members(dim: Dimension):
             def task():
                 stored = self.warehouse.table(dim.table)
-                fresh = new_members_with_ids(candidates(dim), stored, dim, *several)
+                # The calendar parts follow from the date, so they are added to numbered dates.
+                fresh = new_members_with_ids(candidates(dim), stored, replace(dim, attributes=dim.natural_key), *several)
+                fresh = with_date_parts(fresh) if dim is DIM_DATE else fresh
                 too_long = {c: F.length(c) > width for table, c, width in TEXT_WIDTHS if table == dim.table}
                 self._write_staged(dim.table, fresh, too_long)
 
@@ -198,11 +207,7 @@ class GoldLoad:
 
         # The five dimensions are independent: their jobs run side by side.
         run_concurrently([stage_members(dim) for dim in DIMENSIONS])
-        same_id = Window.partitionBy("transaction_id")
         facts = self.new_facts(rows)
-        if several:
-            facts = facts.withColumn("first", F.min("delivery").over(same_id)).where("delivery = first")
-        facts = facts.withColumn("rows_of_id", F.count(F.lit(1)).over(same_id))
         checks = {
             "null_id": F.col("transaction_id").isNull(),
             "amount_range": F.col("amount_spent").isNull(),
@@ -227,22 +232,31 @@ class GoldLoad:
         self._counts[table] = {"rows": 0, **dict.fromkeys(checks, 0), **seen.get}
 
     def new_facts(self, rows: DataFrame) -> DataFrame:
-        """Fact rows not stored yet, with their members' ids; the new members are staged.
-
-        Only the date dimension grows with the fact, so only it is reduced to the
-        rows' own dates first. Spark broadcasts the others, and no fact row is
-        shuffled by one of their few values. They come first, so that only ids, dates
-        and amounts are shuffled, and rows that are alike are found by their ids."""
-        resolved = rows
-        for dim in sorted(DIMENSIONS, key=lambda d: d is DIM_DATE):
-            known = self.warehouse.table(dim.table).unionByName(self.staged_table(dim.table).select(*dim.columns))
-            if dim is DIM_DATE:
-                known = with_keys_of(known, rows.select(*dim.natural_key).distinct(), dim.natural_key)
-            resolved = lookup_ids(resolved, known, dim)
+        """Fact rows not stored yet, with their members' ids and the number of rows that share
+        their transaction id (``rows_of_id``); the new members are staged.
+
+        Only the date dimension grows with the fact. The others are looked up first, without a
+        shuffle, so that only ids, dates and amounts are moved: once by transaction id, to
+        leave out what is stored or alike, and once by date, for what is left."""
+        several = [c for c in rows.columns if c == "delivery"]
+
+        def with_ids(found: DataFrame, dim: Dimension) -> DataFrame:
+            stored = self.warehouse.table(dim.table)
+            if dim.grows_with_fact:
+                stored = with_keys_of(stored, rows, dim.natural_key)
+            return lookup_ids(found, stored.unionByName(self.staged_table(dim.table).select(*dim.columns)), dim)
+
+        resolved = reduce(with_ids, [d for d in DIMENSIONS if d is not DIM_DATE], rows)
+        columns = [*(c for c in FACT_COLUMNS if c != DIM_DATE.fact_column), *DIM_DATE.natural_key, *several]
         stored_ids = with_keys_of(self.warehouse.table(FACT_TABLE).select("transaction_id"), rows, ["transaction_id"])
-        columns = [*FACT_COLUMNS, *(c for c in rows.columns if c == "delivery")]
-        by_id = resolved.select(*columns).repartition("transaction_id")
-        return by_id.join(stored_ids, "transaction_id", "left_anti").select(*columns).distinct()
+        # Alike rows go first: an anti join right after the lookups would be done before them, on rows with all texts.
+        by_id = resolved.select(*columns).repartition("transaction_id").distinct()
+        facts = by_id.join(stored_ids, "transaction_id", "left_anti").select(*columns)
+        same_id = Window.partitionBy("transaction_id")
+        if several:
+            facts = facts.withColumn("first", F.min("delivery").over(same_id)).where("delivery = first")
+        facts = facts.withColumn("rows_of_id", F.count(F.lit(1)).over(same_id))
+        return with_ids(facts, DIM_DATE).select(*FACT_COLUMNS, *several, "rows_of_id")
 
     def violations(self) -> list[str]:
         """Constraint violations of the staged rows (empty when the load is valid)."""

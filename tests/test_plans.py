@@ -71,6 +71,32 @@ def test_a_load_shuffles_fact_rows_without_their_texts(spark, folder, tmp_path):
     assert not any(name in columns for columns in rows for name in ("state_name", "payment_method", "gender", "age_group"))
 
 
+@pytest.fixture
+def no_table_is_small(spark):
+    """As with large tables, Spark broadcasts nothing by itself."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def moved_columns(df) -> list[list[str]]:
+    """The columns that each shuffle of a plan moves."""
+    nodes = [node for node in formatted(df).split("\n\n") if re.match(r"\(\d+\) Exchange", node)]
+    return [re.findall(r"(\w+)#", node.split("Arguments")[0]) for node in nodes]
+
+
+def staged_load(spark, folder, tmp_path):
+    load = gold.GoldLoad(Warehouse.create(spark, str(tmp_path), base=folder), build_silver(read_spend_raw(spark, folder)))
+    load.stage()
+    return load.new_facts(spark.read.parquet(f"{load.stage_root}/_fact_rows"))
+
+
+def test_a_large_load_shuffles_fact_rows_without_their_texts(spark, folder, tmp_path, no_table_is_small):
+    rows = [columns for columns in moved_columns(staged_load(spark, folder, tmp_path)) if {"transaction_id", "amount_spent"} <= set(columns)]
+    assert len(rows) == 2
+    assert not any({"state_name", "payment_method", "gender", "age_group"} & set(columns) for columns in rows)
+
+
 def test_ages_are_parsed_once_per_text(spark, folder):
     text = formatted(raw_ages(read_spend_raw(spark, folder)))
     assert re.findall(r"Keys \[1\]: \[(\w+)#", text)[0] == "Age"
