@@ -10,6 +10,7 @@ import pytest
 from helpers import data_dir
 
 from spendmart.plans import gold, star_queries
+from spendmart.plans.corrections import latest_deliveries
 from spendmart.plans.silver import build_silver, raw_ages
 from spendmart.sources.raw import read_spend_raw
 from spendmart.sources.warehouse import Warehouse
@@ -97,6 +98,10 @@ def test_a_large_load_shuffles_fact_rows_without_their_texts(spark, folder, tmp_
     assert not any({"state_name", "payment_method", "gender", "age_group"} & set(columns) for columns in rows)
 
 
+def test_latest_deliveries_are_found_with_one_shuffle(spark, folder, no_table_is_small):
+    assert len(moved_columns(latest_deliveries(read_spend_raw(spark, folder)))) == 1
+
+
 def test_ages_are_parsed_once_per_text(spark, folder):
     text = formatted(raw_ages(read_spend_raw(spark, folder)))
     assert re.findall(r"Keys \[1\]: \[(\w+)#", text)[0] == "Age"
