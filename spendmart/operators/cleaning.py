@@ -107,5 +107,16 @@ def clean_without_ages(typed_raw: DataFrame, profile: CleaningProfile, *kept: st
 
 def with_ages_filled(records: DataFrame, median_age: float) -> DataFrame:
     """Silver rows from records cleaned but for their missing ages."""
-    df = fill_values(records, {"age": float(median_age)}).distinct()
-    return add_date_parts(finalize_types(df))
+    return _finished(fill_values(records, {"age": float(median_age)}).distinct())
+
+
+def with_ages_filled_in_distinct(records: DataFrame, median_age: float) -> DataFrame:
+    """As :func:`with_ages_filled`, for records of which no two are alike. Then only those
+    that get the median, and those that have it already, can become alike."""
+    median = F.lit(float(median_age))
+    others = _finished(records.where(F.col("age") != median))
+    return with_ages_filled(records.where(F.col("age").isNull() | (F.col("age") == median)), median_age).unionByName(others)
+
+
+def _finished(records: DataFrame) -> DataFrame:
+    return add_date_parts(finalize_types(records))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from spendmart.functions.parsing import parse_number
 from spendmart.model import DEFAULT_PROFILE, SILVER_SCHEMA, schema_of
-from spendmart.operators.cleaning import SILVER_FIELDS, clean_without_ages, with_ages_filled
+from spendmart.operators.cleaning import SILVER_FIELDS, clean_without_ages, with_ages_filled_in_distinct
 from spendmart.operators.quantiles import median_from_counts
 from spendmart.plans.silver import MissingAgesError
 from spendmart.plans.sql_text import SILVER_ROWS_SQL
@@ -105,7 +105,9 @@ class MonthlySilver:
         delivered = stage("delivered", cleaned.distinct().withColumns({"year": F.year("transaction_date"), "month": F.month("transaction_date")}))
         records = self.table("records", RECORDS)
         known = records.where(_in_months(_months(delivered)))
-        fresh = stage("records", delivered.select(*RECORDS.names).subtract(known))
+        fresh = delivered.select(*RECORDS.names)
+        if not known.isEmpty():
+            fresh = stage("records", fresh.subtract(known))
         touched = _months(fresh)
         if old is None or old["median"] != new["median"]:
             touched |= _months(records.where("age is null"))
@@ -113,11 +115,15 @@ class MonthlySilver:
         current = self.silver()
         before = _sizes(current)
         whole = records.where(_in_months(touched)).union(fresh)
-        rebuilt = stage("silver", with_ages_filled(whole.select(*SILVER_FIELDS), new["median"]).select(*SILVER_SCHEMA.names))
-        sides = rebuilt.withColumn("side", F.lit(1)).union(current.where(_in_months(touched)).withColumn("side", F.lit(-1)))
+        rebuilt = stage("silver", with_ages_filled_in_distinct(whole.select(*SILVER_FIELDS), new["median"]).select(*SILVER_SCHEMA.names))
+        sizes = _sizes(rebuilt)
+        # New months have changed in any case; rows are compared only in those stored before.
+        both = _in_months(touched & before.keys())
+        sides = rebuilt.where(both).withColumn("side", F.lit(1)).union(current.where(both).withColumn("side", F.lit(-1)))
         changed = _months(sides.groupBy(*SILVER_SCHEMA.names).agg(F.sum("side").alias("more")).where("more <> 0"))
+        changed |= sizes.keys() - before.keys()
 
-        after = before | _sizes(rebuilt)
+        after = before | sizes
         if changed:
             self._replace("silver", rebuilt.where(_in_months(changed)), "year", "month")
         if touched:

@@ -6,9 +6,11 @@ from datetime import datetime
 import pytest
 from helpers import assert_same_rows, data_dir, duck_for, normalize_rows
 
-from spendmart.model import RAW_SCHEMA
+from spendmart.model import DEFAULT_PROFILE, RAW_SCHEMA
+from spendmart.operators.cleaning import clean_without_ages, with_ages_filled, with_ages_filled_in_distinct
 from spendmart.plans.silver import build_silver
 from spendmart.plans.silver_months import MONTHS_REFRESHED_SQL, MonthlySilver, silver_month_refresh
+from spendmart.sources.raw import typed_scan
 
 
 def test_refresh_equals_silver_of_all_rows(spark):
@@ -60,3 +62,17 @@ def test_a_failing_delivery_leaves_silver_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="no transaction_id"):
         store.add(spark.createDataFrame([row(2, None, "2025-01-07 10:00:00")], RAW_SCHEMA))
     assert files(tmp_path / "silver" / "silver") == before
+
+
+def test_the_first_delivery_is_staged_once(spark, tmp_path):
+    MonthlySilver(spark, str(tmp_path / "silver")).add(spark.createDataFrame(DAYS[0], RAW_SCHEMA))
+    staged = {p.name for p in (tmp_path / "silver" / "_staging").glob("*/*")}
+    assert staged == {"ages", "delivered", "silver"}
+
+
+def test_a_filled_age_makes_records_alike(spark):
+    records = spark.createDataFrame(DAYS[0] + [row(1, "5", "2025-01-08 10:00:00", "40"), row(1, "1", "2025-01-05 10:00:00", "31")], RAW_SCHEMA)
+    cleaned = clean_without_ages(typed_scan(records), DEFAULT_PROFILE).distinct()
+    filled = with_ages_filled_in_distinct(cleaned, 30.0)
+    assert filled.count() == 5
+    assert filled.exceptAll(with_ages_filled(cleaned, 30.0)).isEmpty()
