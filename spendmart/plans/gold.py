@@ -248,7 +248,8 @@ class GoldLoad:
 
         resolved = reduce(with_ids, [d for d in DIMENSIONS if d is not DIM_DATE], rows)
         columns = [*(c for c in FACT_COLUMNS if c != DIM_DATE.fact_column), *DIM_DATE.natural_key, *several]
-        stored_ids = with_keys_of(self.warehouse.table(FACT_TABLE).select("transaction_id"), rows, ["transaction_id"])
+        # Only the stored ids that come again, by plain equality: they lie where the next join needs them.
+        stored_ids = self.warehouse.table(FACT_TABLE).select("transaction_id").join(rows.select("transaction_id"), "transaction_id", "left_semi")
         # Alike rows go first: an anti join right after the lookups would be done before them, on rows with all texts.
         by_id = resolved.select(*columns).repartition("transaction_id").distinct()
         facts = by_id.join(stored_ids, "transaction_id", "left_anti").select(*columns)

@@ -98,6 +98,11 @@ def test_a_large_load_shuffles_fact_rows_without_their_texts(spark, folder, tmp_
     assert not any({"state_name", "payment_method", "gender", "age_group"} & set(columns) for columns in rows)
 
 
+def test_a_large_load_shuffles_stored_ids_once(spark, folder, tmp_path, no_table_is_small):
+    # One shuffle of the stored ids and one of the delivered ones.
+    assert moved_columns(staged_load(spark, folder, tmp_path)).count(["transaction_id"]) == 2
+
+
 def test_latest_deliveries_are_found_with_one_shuffle(spark, folder, no_table_is_small):
     assert len(moved_columns(latest_deliveries(read_spend_raw(spark, folder)))) == 1
 
