@@ -114,7 +114,7 @@ def dimension_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 def _load_into(spark: SparkSession, folder: str, base: str | None, profile=None) -> Warehouse:
     wh = Warehouse.create(spark, new_work_dir(spark, "gold"), base=base)
     silver = silver_table(spark, folder, profile) if profile else silver_table(spark, folder)
-    GoldLoad(wh, silver).run()
+    GoldLoad(wh, silver, stored=True).run()
     return wh
 
 
@@ -137,7 +137,7 @@ def gold_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def gold_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load twice with the same silver; the second run adds nothing."""
     wh = _load_into(spark, folder, folder)
-    second = GoldLoad(wh, silver_table(spark, folder)).run().rows_added()
+    second = GoldLoad(wh, silver_table(spark, folder), stored=True).run().rows_added()
     after = wh.row_counts()
     rows = [(name, int(second[name]), int(after[name])) for name in GOLD_TABLES]
     return literal_table(spark, rows, "table_name string, rows_added bigint, rows_after bigint")
@@ -150,10 +150,10 @@ def gold_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     stops; the second attempt stages what is still missing and finishes."""
     wh = Warehouse.create(spark, new_work_dir(spark, "gold-resume"), base=folder)
     silver = silver_table(spark, folder)
-    interrupted = GoldLoad(wh, silver)
+    interrupted = GoldLoad(wh, silver, stored=True)
     interrupted.validate()
     interrupted.append_dimensions(["dim_date", "dim_location"])
-    GoldLoad(wh, silver).run()
+    GoldLoad(wh, silver, stored=True).run()
     return wide_view(wh.star())
 
 
@@ -194,7 +194,7 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     bronze = bronze_land(spark, folder)
     silver = run_silver(spark, bronze, f"{new_work_dir(spark, 'refresh')}/silver")
     wh = Warehouse.create(spark, new_work_dir(spark, "refresh-gold"), base=folder)
-    GoldLoad(wh, silver).run()
+    GoldLoad(wh, silver, stored=True).run()
     star = wh.star()
     q1 = star_queries.avg_spend_by_segment(star).select(
         F.lit("q1").alias("query"), F.col("segment").alias("group1"), F.lit(None).cast("int").alias("group2"),

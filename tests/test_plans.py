@@ -9,7 +9,7 @@ import re
 import pytest
 from helpers import data_dir
 
-from spendmart.plans import gold, star_queries
+from spendmart.plans import gold, gold_jobs, star_queries
 from spendmart.plans.corrections import latest_deliveries
 from spendmart.plans.silver import build_silver, raw_ages
 from spendmart.sources.raw import read_spend_raw
@@ -103,6 +103,14 @@ def test_a_large_load_shuffles_stored_ids_once(spark, folder, tmp_path, no_table
     assert moved_columns(staged_load(spark, folder, tmp_path)).count(["transaction_id"]) == 2
 
 
+def test_a_resumed_load_reads_silver_where_it_lies(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(gold_jobs, "new_work_dir", lambda _, name: str(tmp_path / name))
+    gold_jobs.gold_load_resume(spark, folder)
+    staged = [{p.name for p in load.iterdir()} for load in tmp_path.glob("gold-resume/_staging/*")]
+    assert len(staged) == 2
+    assert not any("_fact_rows" in names for names in staged)
+
+
 def test_latest_deliveries_are_found_with_one_shuffle(spark, folder, no_table_is_small):
     assert len(moved_columns(latest_deliveries(read_spend_raw(spark, folder)))) == 1
 
