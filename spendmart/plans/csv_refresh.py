@@ -38,7 +38,11 @@ def land_csv_files(files: DataFrame, folder: str) -> DataFrame:
     from, ``quarantine`` with the raw text, file and reason of the others, and
     ``files_without_header`` with their number of records. Returns bronze."""
     spark = files.sparkSession
-    records = delivered_records(files).withColumn("reason", rejection_reason())
+    # Splitting the texts is the costly part, so all records are written once before they part.
+    checked = delivered_records(files).withColumn("reason", rejection_reason())
+    checked = checked.select(*RAW_FIELDS, "source_file", "landed_at", F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"), "reason")
+    checked.write.mode("overwrite").parquet(f"{folder}/_records")
+    records = spark.read.schema(checked.schema).parquet(f"{folder}/_records")
     bronze = records.where("reason is null").select(*RAW_FIELDS, "source_file", "landed_at")
     quarantine = records.where("reason is not null").select("source_file", "landed_at", "record", "reason")
     headerless = with_records(files).where("places is null").select("source_file", "landed_at", F.size("records").alias("records"))
@@ -56,7 +60,7 @@ def refresh_from_csv(files: DataFrame, warehouse: Warehouse, folder: str) -> Gol
     warehouse; all tables but the star's are written under ``folder``."""
     bronze = land_csv_files(files, folder)
     silver = run_silver(files.sparkSession, bronze, f"{folder}/silver")
-    return GoldLoad(warehouse, silver).run()
+    return GoldLoad(warehouse, silver, stored=True).run()
 
 
 def csv_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:

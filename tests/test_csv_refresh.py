@@ -4,6 +4,7 @@ import csv
 import io
 import re
 from collections import Counter
+from datetime import datetime
 
 import pandas as pd
 from helpers import assert_same_rows, data_dir, duck_for
@@ -93,3 +94,14 @@ def test_refresh_adds_the_rows_of_all_sound_records(spark):
     found = csv_delivery_refresh(spark, folder)
     assert_same_rows(found, con, added)
     assert Counter(found.columns)["transaction_id"] == 1 and found.count() > 1000
+
+
+def test_texts_are_split_once_for_sound_and_broken_records(spark, tmp_path):
+    # A made-up file; the id of its second record is no number.
+    rest = "2025-01-05 10:00:00,Male,30,Single,Ohio,Gold,employed,Card,1,10.00"
+    content = "\n".join([",".join(RAW_FIELDS), f"1,{rest}", f"one,{rest}"])
+    files = spark.createDataFrame([("a.csv", datetime(2025, 3, 1), content)], "source_file string, landed_at timestamp_ntz, content string")
+    bronze = land_csv_files(files, str(tmp_path))
+    assert [r["Transaction_ID"] for r in bronze.collect()] == ["1"]
+    records = spark.read.parquet(f"{tmp_path}/_records").select("record", "reason").collect()
+    assert sorted(map(tuple, records), key=str) == sorted([(None, None), (f"one,{rest}", "Transaction_ID is not a number")], key=str)
