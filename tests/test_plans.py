@@ -9,6 +9,7 @@ import re
 import pytest
 from helpers import data_dir
 
+from spendmart.model import PROFILES
 from spendmart.plans import gold, gold_jobs, star_queries
 from spendmart.plans.corrections import latest_deliveries
 from spendmart.plans.silver import build_silver, raw_ages
@@ -44,6 +45,20 @@ def test_silver_plan_is_jvm_only_with_map_side_dedup(spark, folder):
     assert text.count("HashAggregate") >= 2
 
 
+@pytest.mark.parametrize("profile", PROFILES.values(), ids=PROFILES)
+def test_cleaning_is_short_enough_to_be_compiled(spark, folder, profile):
+    """The JVM only interprets methods of more than 8000 bytecodes, which takes several times as long."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            build_silver(read_spend_raw(spark, folder), profile).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", buf.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_fact_rows_have_no_single_partition_step(spark, folder):
     rows = gold.fact_rows(build_silver(read_spend_raw(spark, folder)))
     text = formatted(rows)
