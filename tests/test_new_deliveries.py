@@ -7,8 +7,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spendmart.functions.parsing import parse_number, parse_timestamp, to_cents
-from spendmart.model import RAW_FIELDS, RAW_SCHEMA
+from spendmart.functions.parsing import parse_integer, parse_number, parse_timestamp, to_cents
+from spendmart.model import MISSING_TOKENS, RAW_FIELDS, RAW_SCHEMA
 from spendmart.plans.gold import constraint_report, orphan_references, unreferenced_members
 from spendmart.plans.quality import quality_summary
 from spendmart.plans.silver import build_silver, silver_build, silver_table
@@ -85,6 +85,16 @@ def test_text_that_is_no_number_fails(spark, text):
         spark.createDataFrame([(text,)], "t string").select(parse_number("t")).collect()
 
 
+def test_missing_tokens_are_no_numbers(spark):
+    tokens = spark.createDataFrame([(t,) for t in MISSING_TOKENS], "t string")
+    assert tokens.where(parse_number("t").isNotNull() | parse_integer("t").isNotNull()).isEmpty()
+
+
+def test_a_number_text_is_parsed_once(spark, capsys):
+    spark.createDataFrame([("1",)], "t string").select(parse_number("t")).explain()
+    assert capsys.readouterr().out.count("try_cast(t#") == 1
+
+
 def test_numbers_dates_and_cents(spark):
     texts = ["12.5", "-3", "1.2345e3", ".5", "7.", "nan", ""]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()
